@@ -120,27 +120,32 @@ def prune_versions(spark: SparkSession, database: str, target: str, keep: set[st
     return dropped
 
 
-def file_manifest(spark: SparkSession, files: list[str], data: DataFrame) -> DataFrame:
-    """One row per file: number (from 0, in path order), path, rows and bytes
-    on disk. ``data`` is the DataFrame read from ``files``; files without any
-    row still get an entry. Only per-file totals reach the numbering window."""
-    if not files:
-        return number_files(spark.createDataFrame([], "path string, size_bytes bigint, rows bigint"))
-    listing = (
-        spark.read.format("binaryFile")
-        .load(files)
-        .select("path", F.col("length").alias("size_bytes"))
-        .withColumn("name", F.element_at(F.split("path", "/"), -1))
-    )
+def file_manifest(listing: DataFrame, data: DataFrame) -> DataFrame:
+    """One row per listed file: number (from 0, in path order), path, rows
+    and bytes on disk. ``listing`` holds (path, size_bytes) of every file,
+    ``data`` the rows read from them; files without rows still get an entry.
+    Only per-file totals reach the numbering window."""
+    named = listing.withColumn("name", F.element_at(F.split("path", "/"), -1))
     counts = data.select(F.col("_metadata.file_name").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
-    per_file = listing.join(counts, "name", "left").select("path", "size_bytes", F.coalesce("rows", F.lit(0)).alias("rows"))
+    per_file = named.join(counts, "name", "left").select("path", "size_bytes", F.coalesce("rows", F.lit(0)).alias("rows"))
     return number_files(per_file)
 
 
+def list_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
+    """(path, size_bytes) of files; file contents are not read."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return reader.load(paths).select("path", F.col("length").alias("size_bytes"))
+
+
 def staged_files(spark: SparkSession, table: str) -> DataFrame:
     """The file manifest of a written table."""
     df = spark.table(table)
-    return file_manifest(spark, sorted(df.inputFiles()), df)
+    files = sorted(df.inputFiles())
+    if not files:
+        return number_files(spark.createDataFrame([], "path string, size_bytes bigint, rows bigint"))
+    return file_manifest(list_files(spark, files), df)
 
 
 def number_files(per_file: DataFrame) -> DataFrame:
