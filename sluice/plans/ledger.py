@@ -16,12 +16,20 @@ from pyspark.sql import types as T
 
 from ..operators.joins import broadcast_if_small
 from ..operators.lineage import DEFAULT_PREFIX
-from ..operators.marks import completed_runs, incremental_scan as _incremental_scan, keyed_increment, slice_marks, typed_literal
+from ..operators.lineage import RunInfo
+from ..operators.marks import (
+    completed_runs,
+    incremental_scan as _incremental_scan,
+    keyed_increment,
+    marks_from_table,
+    slice_marks,
+    typed_literal,
+)
 from ..operators.ranges import lookup_steps
 from ..sinks.tables import append_history
 from ..sources.tables import pin, read_table
 from ..workspace import new_database, qualified
-from .pipeline import LoadResult, run_ingest
+from .pipeline import LoadResult, StagedLoad, run_ingest, stage_load
 from .runs import job_run
 
 TARGET = "gl_postings"
@@ -46,6 +54,23 @@ def incremental_rows(spark: SparkSession, source_dir: str, database: str, run_id
     return keyed_increment(postings(spark, source_dir), marks, SLICE, CURSOR)
 
 
+def history_marks(spark: SparkSession, history: str, database: str, run_id: str) -> DataFrame:
+    """Per-company marks read from the history table a load appends to,
+    pinned before the run writes: (entity_code, mark_value)."""
+    marks = marks_from_table(spark.table(history), CURSOR, (SLICE,))
+    return pin(marks, qualified(database, f"{TARGET}__marks_{run_id.replace('-', '_')}"))
+
+
+def stage_history_increment(spark: SparkSession, source_dir: str, database: str, run: RunInfo) -> StagedLoad:
+    """Stage the postings above the marks held by history; nothing is
+    published until :meth:`StagedLoad.publish`. A run that stops here leaves
+    history and the snapshot as they were, and a rerun starts over: its
+    marks come from the same unchanged history."""
+    marks = history_marks(spark, qualified(database, TARGET), database, run.run_id)
+    rows = keyed_increment(postings(spark, source_dir), marks, SLICE, CURSOR, slice_col=SLICE)
+    return stage_load(spark, rows, database, TARGET, run, source_name="postings")
+
+
 def gl_postings_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load postings changed since each company's last completed run.
 

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``; where
+    that is unset, the catalog's warehouse folder, which holds managed tables
+    and is shared by the same token."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -23,9 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
