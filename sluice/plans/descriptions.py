@@ -85,3 +85,55 @@ def loadable_tables(descriptions: DataFrame) -> DataFrame:
         F.lit("sqlserver").alias("source_system"), "source_table", "loadable"
     )
     return ora_r.unionByName(mss_r)
+
+
+# --- what the audits return, stated as SQL over the same tables ---------------
+
+FOLDED_NAME_SQL = "replace(replace(replace(lower(column_name), 'æ', 'ae'), 'ø', 'o'), 'å', 'a')"
+
+NORMALIZE_NAMES_SQL = f"""
+SELECT column_id, source_system, source_table, column_name,
+       CASE WHEN regexp_full_match({FOLDED_NAME_SQL}, '[a-z_][a-z0-9_]*') THEN {FOLDED_NAME_SQL} END AS normalized,
+       regexp_full_match({FOLDED_NAME_SQL}, '[a-z_][a-z0-9_]*') AS valid
+FROM source_columns
+"""
+
+NAME_COLLISIONS_SQL = f"""
+SELECT source_system, source_table, normalized,
+       list(column_id ORDER BY column_id) AS column_ids, list(column_name ORDER BY column_id) AS names
+FROM ({NORMALIZE_NAMES_SQL}) WHERE valid
+GROUP BY source_system, source_table, normalized
+HAVING count(*) >= 2
+"""
+
+CONFORM_ORACLE_TYPES_SQL = f"""
+SELECT column_id, source_table, ordinal,
+       CASE WHEN regexp_full_match({FOLDED_NAME_SQL}, '[a-z_][a-z0-9_]*') THEN {FOLDED_NAME_SQL} END AS name,
+       CASE source_type WHEN 'NUMBER' THEN 'number' WHEN 'VARCHAR' THEN 'varchar' WHEN 'DATE' THEN 'datetime'
+            ELSE 'varchar' END AS target_type,
+       CAST(CASE WHEN precision IS NULL OR precision = 0 THEN 38 ELSE precision END AS INTEGER) AS precision,
+       CAST(CASE WHEN scale IS NULL OR scale < 0 THEN 5 ELSE scale END AS INTEGER) AS scale,
+       CASE source_type
+         WHEN 'NUMBER' THEN 'decimal(' || CASE WHEN precision IS NULL OR precision = 0 THEN 38 ELSE precision END
+                            || ',' || CASE WHEN scale IS NULL OR scale < 0 THEN 5 ELSE scale END || ')'
+         WHEN 'DATE' THEN 'timestamp_ntz' ELSE 'string' END AS spark_type
+FROM source_columns WHERE source_system = 'oracle'
+"""
+
+CONFORM_SQLSERVER_TYPES_SQL = """
+SELECT column_id, source_table, ordinal, column_name AS name,
+       CASE source_type WHEN 'bool' THEN 'boolean' WHEN 'bit' THEN 'boolean' WHEN 'datetime' THEN 'datetime'
+            WHEN 'int' THEN 'number' WHEN 'Decimal' THEN 'number' WHEN 'str' THEN 'varchar' END AS target_type,
+       precision, scale,
+       CASE source_type WHEN 'bool' THEN 'boolean' WHEN 'bit' THEN 'boolean' WHEN 'datetime' THEN 'timestamp_ntz'
+            WHEN 'int' THEN 'decimal(' || coalesce(precision, 38) || ',0)'
+            WHEN 'Decimal' THEN 'decimal(' || precision || ',' || scale || ')'
+            WHEN 'str' THEN 'string' END AS spark_type
+FROM source_columns WHERE source_system = 'sqlserver'
+"""
+
+CONFORM_TEXT_SQL = """
+SELECT column_id, source_table, ordinal, column_name AS name, 'varchar' AS target_type, 'string' AS spark_type,
+       precision, scale, true AS nullable
+FROM source_columns WHERE source_system = 'planning'
+"""

@@ -272,22 +272,32 @@ def source_target_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows, exact nulls and approximate distinct values of every column, in
-    one pass; the one-row result is unpivoted to one row per column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(f"`{c}`").isNull()).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__d{i}"))
-    one = df.agg(*aggs)
+    """Rows, exact nulls and approximate distinct values of every column.
+
+    Each row is unpivoted into (column, 64-bit hash of its value) and
+    aggregated by column name, so each task merges one small sketch per
+    column before the shuffle. Hashes keep exact-value semantics ('A' and
+    'a' differ); two distinct values sharing a hash is negligible next to
+    the sketch error."""
     entries = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"), F.col(f"__d{i}").alias("d"))
-            for i, c in enumerate(df.columns)
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"),
+            )
+            for c in df.columns
         ]
     )
-    return one.select(F.col("__rows").alias("rows"), F.inline(entries)).select(
-        "column_name", "rows", F.col("nulls").cast("bigint").alias("nulls"), F.col("d").cast("double").alias("distinct_approx")
+    per_column = (
+        df.select(F.inline(entries))
+        .groupBy("column_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("h").isNull()).alias("nulls"),
+            F.approx_count_distinct("h", rsd).cast("double").alias("distinct_approx"),
+        )
     )
+    return per_column.select("column_name", "rows", F.col("nulls").cast("bigint").alias("nulls"), "distinct_approx")
 
 
 def load_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,3 +381,125 @@ def add_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run = RunInfo("test", "r-42", "lineage_check", "0.1.0", dt.datetime(2025, 3, 1, 12, 34, 56, 789012))
     return _add_lineage(postings(spark, source_dir), run)
+
+
+# --- what the jobs return, stated as SQL over the same tables -----------------
+
+POSTINGS_COLUMNS_SQL = (
+    "posting_id, entity_code, account, cost_center, posting_date, amount, currency, voucher_text, "
+    "created_at, updated_at, inserted_at"
+)
+
+GL_POSTINGS_SLICE_MARKS_SQL = """
+SELECT slice_key, max(mark_value) AS mark_value
+FROM load_runs
+WHERE job_name = 'gl_postings' AND lower(trim(status, ' \t\r\n')) = 'done'
+  AND lower(trim(source_env, ' \t\r\n')) = 'prod' AND slice_key IS NOT NULL AND mark_value IS NOT NULL
+GROUP BY slice_key
+"""
+
+
+def lineage_sql(run_id: str, job_name: str, load_time: str, source_env: str = "prod", version: str = "0.1.0") -> str:
+    return (
+        f"'{source_env}' AS _ingest__source_env, '{run_id}' AS _ingest__run_id, '{job_name}' AS _ingest__job_name, "
+        f"'{version}' AS _ingest__version, TIMESTAMP '{load_time}' AS _ingest__load_time"
+    )
+
+
+GL_POSTINGS_INCREMENTAL_LOAD_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL}, {lineage_sql('run-0001', 'gl_postings', '2025-03-01 00:00:00')}
+FROM postings p JOIN ({GL_POSTINGS_SLICE_MARKS_SQL}) m
+  ON p.entity_code = m.slice_key AND p.updated_at > m.mark_value
+"""
+
+GL_POSTINGS_FULL_LOAD_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL}, {lineage_sql('run-0001', 'gl_postings_full', '2025-03-01 00:00:00')}
+FROM postings
+"""
+
+GL_POSTINGS_CUSTOM_SCHEMA_LOAD_SQL = f"""
+SELECT posting_id, entity_code, account, cost_center, posting_date, CAST(amount AS DECIMAL(38,2)) AS amount,
+       currency, voucher_text, created_at, updated_at, inserted_at,
+       {lineage_sql('run-0001', 'gl_postings_custom', '2025-03-01 00:00:00')}
+FROM postings
+"""
+
+ADD_LINEAGE_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL}, {lineage_sql('r-42', 'lineage_check', '2025-03-01 12:34:56.789012', 'test')}
+FROM postings
+"""
+
+INCREMENTAL_SCAN_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL} FROM postings WHERE updated_at > TIMESTAMP '2024-10-01 00:00:00'
+"""
+
+INCREMENTAL_LOAD_COUNTS_BY_ENTITY_SQL = f"""
+SELECT m.slice_key AS entity_code, m.mark_value, count(p.posting_id) AS rows,
+       CAST(sum(p.amount) AS DECIMAL(38,5)) AS amount_sum
+FROM ({GL_POSTINGS_SLICE_MARKS_SQL}) m
+LEFT JOIN postings p ON p.entity_code = m.slice_key AND p.updated_at > m.mark_value
+GROUP BY m.slice_key, m.mark_value
+"""
+
+UNMARKED_SLICES_SQL = """
+SELECT entity_code, count(*) AS rows FROM postings
+WHERE entity_code NOT IN (
+  SELECT slice_key FROM load_runs
+  WHERE job_name = 'gl_postings' AND lower(trim(status, ' \t\r\n')) = 'done'
+    AND lower(trim(source_env, ' \t\r\n')) = 'prod' AND slice_key IS NOT NULL AND mark_value IS NOT NULL)
+GROUP BY entity_code
+"""
+
+SOURCE_TARGET_RECONCILIATION_SQL = """
+SELECT entity_code, count(*) AS source_rows, count(*) AS target_rows,
+       CAST(sum(amount) AS DECIMAL(38,5)) AS source_amount, CAST(sum(amount) AS DECIMAL(38,5)) AS target_amount,
+       true AS matched
+FROM postings GROUP BY entity_code
+"""
+
+NULL_CURSOR_ROWS_SQL = """
+SELECT posting_id, inserted_at, max(entity_code) AS entity_code, count(*) AS copies
+FROM postings WHERE updated_at IS NULL GROUP BY posting_id, inserted_at
+"""
+
+REDELIVERED_ROWS_SQL = f"""
+SELECT posting_id, inserted_at, entity_code, count(*) AS copies
+FROM postings GROUP BY {POSTINGS_COLUMNS_SQL} HAVING count(*) > 1
+"""
+
+LATEST_POSTING_VERSION_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL}, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY inserted_at DESC) AS rn,
+         count(DISTINCT inserted_at) OVER (PARTITION BY posting_id) AS versions
+  FROM postings
+) WHERE rn = 1
+"""
+
+HISTORY_ROWS_BY_RUN_SQL = """
+SELECT 'run-a' AS run_id, TIMESTAMP '2025-03-01 00:00:00' AS load_time, count(*) AS rows,
+       count(DISTINCT posting_id) AS postings FROM postings
+UNION ALL
+SELECT 'run-b', TIMESTAMP '2025-03-02 00:00:00', count(*), count(DISTINCT posting_id) FROM postings
+"""
+
+REPLACE_SNAPSHOT_SQL = f"""
+SELECT {POSTINGS_COLUMNS_SQL}, {lineage_sql('run-b', 'snapshot_check', '2025-03-02 00:00:00')}
+FROM postings
+WHERE posting_date >= TIMESTAMP '2024-12-01 00:00:00' AND posting_date < TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+LATE_ROWS_MISSED_BY_MARK_SQL = """
+WITH runs AS (
+  SELECT slice_key, load_time, mark_value FROM load_runs
+  WHERE job_name = 'gl_postings' AND lower(trim(status, ' \t\r\n')) = 'done'
+    AND lower(trim(source_env, ' \t\r\n')) = 'prod' AND slice_key IS NOT NULL AND mark_value IS NOT NULL),
+p AS (SELECT DISTINCT posting_id, inserted_at, entity_code, updated_at FROM postings WHERE updated_at IS NOT NULL)
+SELECT p.posting_id, p.inserted_at, p.entity_code, p.updated_at,
+       (SELECT max(r.mark_value) FROM runs r WHERE r.slice_key = p.entity_code AND r.load_time < p.inserted_at
+          AND r.mark_value >= p.updated_at) AS passed_mark
+FROM p
+WHERE EXISTS (SELECT 1 FROM runs r WHERE r.slice_key = p.entity_code AND r.load_time < p.inserted_at
+                AND r.mark_value >= p.updated_at)
+  AND NOT EXISTS (SELECT 1 FROM runs r WHERE r.slice_key = p.entity_code AND r.load_time >= p.inserted_at
+                AND r.mark_value < p.updated_at)
+"""

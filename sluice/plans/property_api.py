@@ -112,3 +112,24 @@ def api_record_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame
         .select("response_id", "source_table", stated.alias("stated"), actual.alias("actual"))
         .where(F.col("stated") != F.col("actual"))
     )
+
+
+# --- what the checks return, stated as SQL over the same tables ---------------
+
+ENVELOPE_FAILURES_SQL = """
+SELECT response_id, source_table, json_extract_string(body, '$.Message') AS message
+FROM api_responses
+WHERE json_extract(body, '$.Success')::VARCHAR = 'false'
+"""
+
+API_RECORD_COUNT_MISMATCH_SQL = """
+WITH ok AS (
+  SELECT response_id, source_table, body FROM api_responses
+  WHERE coalesce(json_extract(body, '$.Success')::VARCHAR, '') <> 'false'
+    AND json_type(body, '$.TotalNumberOfRecords') IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT response_id, source_table, CAST(json_extract(body, '$.TotalNumberOfRecords') AS BIGINT) AS stated,
+       CAST(coalesce(json_array_length(CAST(json_extract_string(body, '$.DataTable') AS JSON), '$.table'), 0) AS BIGINT) AS actual
+FROM ok
+WHERE CAST(json_extract(body, '$.TotalNumberOfRecords') AS BIGINT)
+   <> coalesce(json_array_length(CAST(json_extract_string(body, '$.DataTable') AS JSON), '$.table'), 0)
+"""

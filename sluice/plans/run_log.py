@@ -88,3 +88,60 @@ def repeated_mark_runs(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("runs"), F.array_sort(F.collect_list("run_id")).alias("run_ids"))
         .where(F.col("runs") >= 2)
     )
+
+
+# --- what the reports return, stated as SQL over the same tables --------------
+
+COMPLETED_PROD_RUNS_SQL = """
+    lower(trim(status, ' \t\r\n')) = 'done' AND lower(trim(source_env, ' \t\r\n')) = 'prod'
+"""
+
+HIGH_WATER_MARKS_SQL = f"""
+SELECT job_name, slice_key, max(mark_value) AS mark_value
+FROM load_runs
+WHERE {COMPLETED_PROD_RUNS_SQL} AND mark_value IS NOT NULL
+GROUP BY job_name, slice_key
+"""
+
+DAILY_LOAD_VOLUME_SQL = f"""
+SELECT job_name, CAST(load_time AS DATE) AS load_date, count(*) AS runs,
+       CAST(sum(rows_loaded) AS BIGINT) AS rows_loaded
+FROM load_runs
+WHERE {COMPLETED_PROD_RUNS_SQL}
+GROUP BY job_name, CAST(load_time AS DATE)
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = f"""
+SELECT job_name, slice_key, run_id, load_time, mark_value, rows_loaded
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_name, slice_key ORDER BY load_time DESC, run_id DESC) AS rn
+  FROM load_runs WHERE {COMPLETED_PROD_RUNS_SQL}
+) WHERE rn = 1
+"""
+
+UNRECOVERED_FAILURES_SQL = """
+SELECT f.run_id, f.job_name, f.slice_key, f.load_time
+FROM load_runs f
+WHERE lower(trim(f.source_env, ' \t\r\n')) = 'prod' AND lower(trim(f.status, ' \t\r\n')) = 'error'
+  AND NOT EXISTS (
+    SELECT 1 FROM load_runs d
+    WHERE lower(trim(d.source_env, ' \t\r\n')) = 'prod' AND lower(trim(d.status, ' \t\r\n')) = 'done'
+      AND d.job_name = f.job_name AND d.slice_key IS NOT DISTINCT FROM f.slice_key
+      AND d.load_time > f.load_time)
+"""
+
+MARK_LAG_BY_SLICE_SQL = f"""
+SELECT job_name, slice_key, max(load_time) AS last_load_time, max(mark_value) AS last_mark,
+       CAST(epoch_us(max(load_time)) - epoch_us(max(mark_value)) AS DOUBLE) / 1000000.0 AS lag_seconds
+FROM load_runs
+WHERE {COMPLETED_PROD_RUNS_SQL} AND mark_value IS NOT NULL
+GROUP BY job_name, slice_key
+"""
+
+REPEATED_MARK_RUNS_SQL = f"""
+SELECT job_name, slice_key, mark_value, count(*) AS runs, list(run_id ORDER BY run_id) AS run_ids
+FROM load_runs
+WHERE {COMPLETED_PROD_RUNS_SQL} AND mark_value IS NOT NULL
+GROUP BY job_name, slice_key, mark_value
+HAVING count(*) >= 2
+"""
