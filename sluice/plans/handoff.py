@@ -64,3 +64,8 @@ def staged_csv_handoff(spark: SparkSession, source_dir: str, limit: int = 8 * 10
     table = qualified(db, "postings")
     csv.load_by_name(spark, folder, src.schema).write.format("parquet").saveAsTable(table)
     return spark.table(table)
+
+
+# --- what the hand-offs return, stated as SQL over the same tables ------------
+
+STAGED_CSV_HANDOFF_SQL = "SELECT * FROM postings"
