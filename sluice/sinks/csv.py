@@ -7,6 +7,9 @@ and timestamps read back exactly. A null is an empty unquoted field and an
 empty string is ``""``; the reader keeps them apart by giving Spark a null
 marker that plain text never holds (U+0001), so unquoted empty fields come
 back as null and quoted ones as ``''``.
+
+Limit: in a one-column file a null is a blank line, which CSV readers skip;
+hand off one-column tables in another format.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ Record numbers count from 0 (the header) in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.csvtext import quote_count, record_pieces, split_fields, strip_line_end
@@ -36,6 +36,14 @@ def _latin1(content):
     return F.decode(content, "ISO-8859-1")
 
 
+def record_ends(pieces: Column, ends_lf: Column, ends_outside_quotes: Column) -> Column:
+    """Record ends in a chunk split into ``pieces``: every piece but the last
+    stops at a line end outside quotes; the last one stops at the end of the
+    chunk and ends a record only if that is a line end outside quotes."""
+    last_ends = F.when(ends_lf & ends_outside_quotes, 1).otherwise(0)
+    return F.when(pieces > 0, pieces - 1 + last_ends).otherwise(0)
+
+
 def chunk_summaries(chunks: DataFrame) -> DataFrame:
     """Per chunk: its place in the file's record structure.
 
@@ -45,13 +53,14 @@ def chunk_summaries(chunks: DataFrame) -> DataFrame:
     where the chunk starts), ends_on_boundary (the chunk's last byte ends a
     record)."""
     text = _latin1(F.col("content"))
+    quotes = quote_count(text)
     local = chunks.select(
         "export_id",
         "seq",
         F.length("content").alias("bytes"),
-        quote_count(text).alias("quotes"),
+        quotes.alias("quotes"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).alias("lfs"),
-        F.size(F.filter(record_pieces(text, F.lit(False)), lambda p: p.endswith("\n"))).alias("ends_even"),
+        record_ends(F.size(record_pieces(text, F.lit(False))), text.endswith("\n"), (quotes % 2) == 0).alias("ends_even"),
         text.endswith("\n").alias("ends_lf"),
     )
     w = Window.partitionBy("export_id").orderBy("seq")
@@ -97,19 +106,33 @@ def records(chunks: DataFrame) -> DataFrame:
         "export_id", "seq", "inside_quotes", "records_before", "at_boundary"
     ))
     c = chunks.join(summaries, ["export_id", "seq"])
-    pieces = c.select(
+    text = _latin1(F.col("content"))
+    split = c.select(
+        "export_id",
+        "seq",
+        "records_before",
+        "at_boundary",
+        record_pieces(text, F.col("inside_quotes")).alias("pieces"),
+        (text.endswith("\n") & (((quote_count(text) + F.col("inside_quotes").cast("int")) % 2) == 0)).alias("ends_record"),
+    )
+    pieces = split.select(
         "export_id",
         "seq",
         "records_before",
         "at_boundary",
-        F.posexplode(record_pieces(_latin1(F.col("content")), F.col("inside_quotes"))).alias("i", "piece"),
+        "ends_record",
+        F.size("pieces").alias("n"),
+        F.posexplode("pieces").alias("i", "piece"),
     ).select(
         "export_id",
         "seq",
         "i",
         (F.col("records_before") + F.col("i")).alias("record_no"),
         "piece",
-        (F.col("piece").endswith("\n") & ((F.col("i") > 0) | F.col("at_boundary"))).alias("whole"),
+        (
+            ((F.col("i") < F.col("n") - 1) | F.col("ends_record"))
+            & ((F.col("i") > 0) | F.col("at_boundary"))
+        ).alias("whole"),
     )
     whole = pieces.where("whole").select("export_id", "record_no", F.col("piece").alias("text"))
     joined = (
