@@ -65,6 +65,11 @@ def conform_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.conform_text_descriptions(source_columns(spark, source_dir))
 
 
+def loadable_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Oracle and SQL Server source table: whether a load can conform it."""
+    return loadable_tables(source_columns(spark, source_dir))
+
+
 def loadable_tables(descriptions: DataFrame) -> DataFrame:
     """Per source table: whether a load can conform it, and why not.
 
@@ -137,3 +142,17 @@ SELECT column_id, source_table, ordinal, column_name AS name, 'varchar' AS targe
        precision, scale, true AS nullable
 FROM source_columns WHERE source_system = 'planning'
 """
+
+LOADABLE_SOURCE_TABLES_SQL = f"""
+WITH o AS (
+  SELECT source_table,
+         CASE WHEN regexp_full_match({FOLDED_NAME_SQL}, '[a-z_][a-z0-9_]*') THEN {FOLDED_NAME_SQL} END AS name
+  FROM source_columns WHERE source_system = 'oracle')
+SELECT 'oracle' AS source_system, source_table,
+       (count(*) FILTER (WHERE name IS NULL) = 0 AND count(name) = count(DISTINCT name)) AS loadable
+FROM o GROUP BY source_table
+UNION ALL
+SELECT 'sqlserver', source_table,
+       count(*) FILTER (WHERE source_type NOT IN ('bool', 'bit', 'datetime', 'int', 'Decimal', 'str')) = 0
+FROM source_columns WHERE source_system = 'sqlserver' GROUP BY source_table
+"""

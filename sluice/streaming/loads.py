@@ -98,4 +98,10 @@ def run_stream_load(
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        # Batches write through the stream's own session; make this
+        # session list the tables' new files.
+        catalog = stream.sparkSession.catalog
+        for table in (load.history, load.quarantine):
+            if table is not None and catalog.tableExists(table):
+                catalog.refreshTable(table)
     return query
