@@ -38,6 +38,29 @@ def record_pieces(text: Column, inside_quotes: Column) -> Column:
     ).otherwise(pieces)
 
 
+def piece_count(text: Column) -> Column:
+    """Number of non-empty pieces :func:`record_pieces` gives for a text that
+    starts outside quotes, counted without building them."""
+    return F.regexp_count(text, F.lit(RECORD_PIECE)) - F.lit(1)
+
+
+def first_piece(text: Column, inside_quotes: Column) -> Column:
+    """The first piece of ``text``: up to and including its first line end
+    outside quotes, or all of it. Reads only that far."""
+    opened = F.when(inside_quotes, F.concat(F.lit('"'), text)).otherwise(text)
+    first = F.regexp_extract(opened, "^" + RECORD_PIECE, 0)
+    return F.when(inside_quotes, F.substring(first, 2, 1 << 30)).otherwise(first)
+
+
+def last_piece(text: Column, ends_inside_quotes: Column) -> Column:
+    """The text after the last line end outside quotes, found by reading the
+    reversed text from its start (quoting reads the same both ways). Only
+    meaningful when the text holds such a line end."""
+    reversed_first = first_piece(F.reverse(text), ends_inside_quotes)
+    back = F.reverse(reversed_first)
+    return F.substring(back, 2, 1 << 30)
+
+
 def strip_line_end(record: Column) -> Column:
     return F.regexp_replace(record, r"\r?\n\z", "")
 

@@ -306,10 +306,14 @@ def load_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def redelivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows delivered more than once, identical in every column."""
+    """Rows delivered more than once, identical in every column.
+
+    Rows are grouped by key and a 64-bit hash of the whole row, so the
+    shuffle carries four small columns instead of the free text."""
     p = postings(spark, source_dir)
+    row_hash = F.xxhash64(*[F.col(c) for c in p.columns])
     return (
-        p.groupBy(*p.columns)
+        p.groupBy("posting_id", "inserted_at", "entity_code", row_hash.alias("__row"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("posting_id", "inserted_at", "entity_code", "copies")
@@ -330,11 +334,13 @@ def latest_posting_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_cursor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings whose cursor is null: no mark-based load ever selects them."""
+    # Rows equal in (posting_id, inserted_at) are copies, so the company is
+    # one value per group and can be part of the key (keeps a hash aggregate).
     return (
         postings(spark, source_dir)
         .where(F.col(CURSOR).isNull())
-        .groupBy("posting_id", "inserted_at")
-        .agg(F.max(SLICE).alias("entity_code"), F.count(F.lit(1)).alias("copies"))
+        .groupBy("posting_id", "inserted_at", SLICE)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
 
 
@@ -370,8 +376,8 @@ def late_rows_missed_by_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     missed = hits.where(
         (F.col("passed_mark") >= F.col(CURSOR)) & (F.col("later_min").isNull() | (F.col("later_min") >= F.col(CURSOR)))
     )
-    return missed.groupBy("posting_id", "inserted_at").agg(
-        F.max(SLICE).alias("entity_code"), F.max(CURSOR).alias("updated_at"), F.max("passed_mark").alias("passed_mark")
+    return missed.groupBy("posting_id", "inserted_at", SLICE).agg(
+        F.max(CURSOR).alias("updated_at"), F.max("passed_mark").alias("passed_mark")
     ).select("posting_id", "inserted_at", "entity_code", "updated_at", "passed_mark")
 
 

@@ -28,7 +28,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import quote_count, record_pieces, split_fields, strip_line_end
+from ..functions.csvtext import (
+    first_piece,
+    last_piece,
+    piece_count,
+    quote_count,
+    record_pieces,
+    split_fields,
+    strip_line_end,
+)
 from ..operators.joins import broadcast_if_small
 
 
@@ -60,7 +68,7 @@ def chunk_summaries(chunks: DataFrame) -> DataFrame:
         F.length("content").alias("bytes"),
         quotes.alias("quotes"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).alias("lfs"),
-        record_ends(F.size(record_pieces(text, F.lit(False))), text.endswith("\n"), (quotes % 2) == 0).alias("ends_even"),
+        record_ends(piece_count(text), text.endswith("\n"), (quotes % 2) == 0).alias("ends_even"),
         text.endswith("\n").alias("ends_lf"),
     )
     w = Window.partitionBy("export_id").orderBy("seq")
@@ -101,48 +109,60 @@ def file_totals(summaries: DataFrame) -> DataFrame:
 
 def records(chunks: DataFrame) -> DataFrame:
     """Every record of every export: export_id, record_no (0 = header) and
-    fields (array of strings)."""
-    summaries = broadcast_if_small(chunk_summaries(chunks).select(
-        "export_id", "seq", "inside_quotes", "records_before", "at_boundary"
-    ))
-    c = chunks.join(summaries, ["export_id", "seq"])
-    text = _latin1(F.col("content"))
-    split = c.select(
-        "export_id",
-        "seq",
-        "records_before",
-        "at_boundary",
-        record_pieces(text, F.col("inside_quotes")).alias("pieces"),
-        (text.endswith("\n") & (((quote_count(text) + F.col("inside_quotes").cast("int")) % 2) == 0)).alias("ends_record"),
+    fields (array of strings).
+
+    The summaries are computed once and checkpointed (they are small). Whole
+    records come from splitting each chunk where it lies; the pieces that
+    continue across a chunk boundary (at most the first and the last of a
+    chunk) are cut out with anchored patterns that read one record each,
+    shuffled by record and joined in chunk order."""
+    summaries = chunk_summaries(chunks).checkpoint()
+    s = broadcast_if_small(
+        summaries.select("export_id", "seq", "inside_quotes", "records_before", "ends", "at_boundary", "ends_on_boundary")
     )
-    pieces = split.select(
-        "export_id",
-        "seq",
-        "records_before",
-        "at_boundary",
-        "ends_record",
-        F.size("pieces").alias("n"),
-        F.posexplode("pieces").alias("i", "piece"),
-    ).select(
-        "export_id",
-        "seq",
-        "i",
-        (F.col("records_before") + F.col("i")).alias("record_no"),
-        "piece",
-        (
-            ((F.col("i") < F.col("n") - 1) | F.col("ends_record"))
+    c = chunks.join(s, ["export_id", "seq"])
+    text = _latin1(F.col("content"))
+
+    whole = (
+        c.select(
+            "export_id",
+            "records_before",
+            "at_boundary",
+            "ends",
+            F.posexplode_outer(record_pieces(text, F.col("inside_quotes"))).alias("i", "piece"),
+        )
+        .where(
+            F.col("piece").isNotNull()
+            & (F.col("i") < F.col("ends"))
             & ((F.col("i") > 0) | F.col("at_boundary"))
-        ).alias("whole"),
+        )
+        .select("export_id", (F.col("records_before") + F.col("i")).alias("record_no"), F.col("piece").alias("text"))
+    )
+
+    ends_inside = ((quote_count(text) + F.col("inside_quotes").cast("int")) % 2) == 1
+    head = F.when(F.col("ends") == 0, text).otherwise(first_piece(text, F.col("inside_quotes")))
+    fragments = F.array(
+        F.when(
+            (F.length("content") > 0) & (~F.col("at_boundary") | (F.col("ends") == 0)),
+            F.struct(F.col("records_before").alias("record_no"), F.lit(0).alias("part"), head.alias("piece")),
+        ),
+        F.when(
+            (F.col("ends") > 0) & ~F.col("ends_on_boundary"),
+            F.struct(
+                (F.col("records_before") + F.col("ends")).alias("record_no"),
+                F.lit(1).alias("part"),
+                last_piece(text, ends_inside).alias("piece"),
+            ),
+        ),
     )
-    whole = pieces.where("whole").select("export_id", "record_no", F.col("piece").alias("text"))
-    joined = (
-        pieces.where(~F.col("whole"))
-        .groupBy("export_id", "record_no")
-        .agg(F.array_sort(F.collect_list(F.struct("seq", "i", "piece"))).alias("parts"))
+    partial = (
+        c.select("export_id", "seq", F.explode(F.filter(fragments, lambda f: f.isNotNull())).alias("f"))
+        .groupBy("export_id", F.col("f.record_no").alias("record_no"))
+        .agg(F.array_sort(F.collect_list(F.struct("seq", F.col("f.part").alias("part"), F.col("f.piece").alias("piece")))).alias("parts"))
         .select("export_id", "record_no", F.array_join(F.col("parts.piece"), "").alias("text"))
     )
     utf8 = F.decode(F.encode(F.col("text"), "ISO-8859-1"), "UTF-8")
-    return whole.unionByName(joined).select(
+    return whole.unionByName(partial).select(
         "export_id", F.col("record_no").cast("bigint").alias("record_no"), split_fields(strip_line_end(utf8)).alias("fields")
     )
 
