@@ -3,7 +3,7 @@ their manifest, and loading them back into typed tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
@@ -59,10 +59,20 @@ def staged_csv_handoff(spark: SparkSession, source_dir: str, limit: int = 8 * 10
     name into a typed table with the postings schema; returns that table."""
     src = read_table(spark, source_dir, "postings")
     folder = new_folder(spark, "postings_handoff")
-    csv.stage_files(src, folder, limit)
+    obs = Observation("handoff_staged")
+    csv.stage_files(src.observe(obs, F.count(F.lit(1)).alias("rows")), folder, limit)
     db = new_database(spark, "postings_handoff")
+    manifest = csv.csv_manifest(spark, folder)
+    manifest.write.format("parquet").saveAsTable(qualified(db, "postings__manifest"))
     table = qualified(db, "postings")
-    csv.load_by_name(spark, folder, src.schema).write.format("parquet").saveAsTable(table)
+    obs_loaded = Observation("handoff_loaded")
+    loaded = csv.load_by_name(spark, folder, src.schema).observe(obs_loaded, F.count(F.lit(1)).alias("rows"))
+    loaded.write.format("parquet").saveAsTable(table)
+    staged_rows = spark.table(qualified(db, "postings__manifest")).agg(F.sum("rows")).first()[0] or 0
+    if not obs.get["rows"] == staged_rows == obs_loaded.get["rows"]:
+        raise RuntimeError(
+            f"hand-off lost rows: {obs.get['rows']} staged, {staged_rows} in files, {obs_loaded.get['rows']} loaded"
+        )
     return spark.table(table)
 
 

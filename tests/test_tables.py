@@ -76,3 +76,23 @@ def test_prune_keeps_current_and_named_versions(spark):
     assert dropped == [r1.staged.table]
     assert snapshot_version(spark, db, "x") == r2.staged.table
     assert [r.a for r in spark.table(r2.snapshot).collect()] == [2]
+
+
+def test_incremental_work_orders_without_marks_writes_nothing(spark, tmp_path):
+    from sluice.plans import work_orders
+
+    src = str(tmp_path)
+    spark.createDataFrame(
+        [(1, "B001", "t", None, False, None, 1, None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))],
+        "order_id bigint, site_code string, title string, notes string, is_urgent boolean, is_closed boolean, "
+        "quantity int, cost decimal(19,4), opened_at timestamp_ntz, modified_at timestamp_ntz",
+    ).write.parquet(f"{src}/work_orders.parquet")
+    spark.createDataFrame(
+        [("r1", "gl_postings", "prod", "1100", "done", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), 1, "v")],
+        "run_id string, job_name string, source_env string, slice_key string, status string, "
+        "load_time timestamp_ntz, mark_value timestamp_ntz, rows_loaded bigint, tool_version string",
+    ).write.parquet(f"{src}/load_runs.parquet")
+    before = {d.name for d in spark.catalog.listDatabases()}
+    with pytest.raises(ValueError, match="no high-water marks"):
+        work_orders.work_orders_incremental_load(spark, src)
+    assert {d.name for d in spark.catalog.listDatabases()} == before
