@@ -252,3 +252,17 @@ def conform_oracle(df: DataFrame) -> DataFrame:
 
 def conform_text(df: DataFrame) -> DataFrame:
     return cast(df, text_plan([Description(c, "TEXT") for c in df.columns]), renamed=False)
+
+
+def apply_mapper(df: DataFrame, mapper) -> DataFrame:
+    """Conform ``df`` with a user mapper, ``Callable[[StructField],
+    StructField]``: each column is renamed and cast to what the mapper
+    returns for its field, all in one projection."""
+    plan = []
+    for f in df.schema.fields:
+        mapped = mapper(f)
+        plan.append(ColumnPlan(f.name, mapped.name, mapped.dataType))
+    names = [p.name.lower() for p in plan]
+    if len(set(names)) != len(names):
+        raise ValueError(f"mapped column names collide: {[p.name for p in plan]}")
+    return cast(rename(df, plan), plan)

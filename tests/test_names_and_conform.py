@@ -86,3 +86,13 @@ def test_conform_text_descriptions_keep_names(spark):
     )
     r = conform.conform_text_descriptions(df).first()
     assert (r["name"], r["target_type"], r["spark_type"], r["nullable"]) == ("Cost Center", "varchar", "string", True)
+
+
+def test_user_mapper_is_one_projection(spark):
+    df = spark.createDataFrame([(1, "2.5")], "ID int, Amount string")
+
+    def mapper(f):
+        return T.StructField(f.name.lower(), T.DecimalType(10, 2) if f.name == "Amount" else T.LongType())
+
+    out = conform.apply_mapper(df, mapper)
+    assert out.columns == ["id", "amount"] and str(out.first().amount) == "2.50"
