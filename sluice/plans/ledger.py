@@ -180,21 +180,35 @@ def gl_postings_catch_up_runs(spark: SparkSession, source_dir: str, window_days:
     Run k appends the rows with m(k-1) < updated_at <= m(k-1) + window and
     then reads its mark from history: the greatest updated_at there, or
     m(k-1) + window when it loaded nothing. Runs stop once the mark reaches
-    the source's greatest updated_at. Only the new rows can lie above the
-    previous mark, so the pushed-down filter makes each mark read touch just
-    the files the run wrote."""
+    the source's greatest updated_at.
+
+    The rows above the first mark are read from the source once and written
+    range-partitioned and sorted by the cursor, so the Parquet statistics let
+    each run's pushed-down window filter skip all but the row groups of its
+    window instead of scanning the whole source again. Only the new rows can
+    lie above the previous mark, so each mark read likewise touches just the
+    files the run wrote."""
     db = new_database(spark, TARGET)
     history = qualified(db, TARGET)
     src = postings(spark, source_dir)
     ts = src.schema[CURSOR].dataType
-    top = src.agg(F.max(CURSOR)).first()[0]
     mark = dt.datetime(2023, 1, 1)
     window = dt.timedelta(days=window_days)
+    pending = qualified(db, f"{TARGET}__catch_up_source")
+    (
+        src.where(F.col(CURSOR) > typed_literal(mark, ts))
+        .repartitionByRange(CURSOR)
+        .sortWithinPartitions(CURSOR)
+        .write.format("parquet")
+        .saveAsTable(pending)
+    )
+    staged = spark.table(pending)
+    top = staged.agg(F.max(CURSOR)).first()[0]
     k = 0
     while top is not None:
         k += 1
         upper = mark + window
-        rows = src.where((F.col(CURSOR) > typed_literal(mark, ts)) & (F.col(CURSOR) <= typed_literal(upper, ts)))
+        rows = staged.where((F.col(CURSOR) > typed_literal(mark, ts)) & (F.col(CURSOR) <= typed_literal(upper, ts)))
         append_history(spark, rows.withColumn("run_no", F.lit(k)), history)
         new_top = spark.table(history).where(F.col(CURSOR) > typed_literal(mark, ts)).agg(F.max(CURSOR)).first()[0]
         mark = new_top if new_top is not None else upper
