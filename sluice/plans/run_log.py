@@ -145,3 +145,30 @@ WHERE {COMPLETED_PROD_RUNS_SQL} AND mark_value IS NOT NULL
 GROUP BY job_name, slice_key, mark_value
 HAVING count(*) >= 2
 """
+
+
+def load_volume_drift(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Completed production runs whose rows loaded fell or rose by more than
+    ``threshold`` (as a fraction) against the previous completed run of the
+    same job and slice: a sign of a broken extract or a changed source."""
+    runs = _marks.completed_runs(load_runs(spark, source_dir)).where(F.col("rows_loaded").isNotNull())
+    w = Window.partitionBy("job_name", "slice_key").orderBy("load_time", "run_id")
+    prev = runs.select(
+        "job_name", "slice_key", "run_id", "load_time", "rows_loaded",
+        F.lag("rows_loaded").over(w).alias("previous_rows"),
+    )
+    change = (F.col("rows_loaded") - F.col("previous_rows")).cast("double") / F.col("previous_rows").cast("double")
+    return prev.where((F.col("previous_rows") > 0) & (F.abs(change) > F.lit(threshold))).withColumn("change", change)
+
+
+LOAD_VOLUME_DRIFT_SQL = f"""
+SELECT job_name, slice_key, run_id, load_time, rows_loaded, previous_rows,
+       CAST(rows_loaded - previous_rows AS DOUBLE) / CAST(previous_rows AS DOUBLE) AS change
+FROM (
+  SELECT job_name, slice_key, run_id, load_time, rows_loaded,
+         lag(rows_loaded) OVER (PARTITION BY job_name, slice_key ORDER BY load_time, run_id) AS previous_rows
+  FROM load_runs WHERE {COMPLETED_PROD_RUNS_SQL} AND rows_loaded IS NOT NULL
+) t
+WHERE previous_rows > 0
+  AND abs(CAST(rows_loaded - previous_rows AS DOUBLE) / CAST(previous_rows AS DOUBLE)) > 0.5
+"""

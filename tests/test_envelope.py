@@ -24,6 +24,7 @@ def test_two_records_from_one_envelope(spark):
 
 
 def test_failures_empty_tables_and_odd_elements(spark):
+    # Made-up API responses for the test, including a failed login.
     items = [
         json.dumps({"Success": False, "Message": "Session expired", "DataTable": None}),
         wrap([], Success=True),
