@@ -38,6 +38,7 @@ from ..functions.csvtext import (
     strip_line_end,
 )
 from ..operators.joins import broadcast_if_small
+from .tables import materialize
 
 
 def _latin1(content):
@@ -111,12 +112,12 @@ def records(chunks: DataFrame) -> DataFrame:
     """Every record of every export: export_id, record_no (0 = header) and
     fields (array of strings).
 
-    The summaries are computed once and checkpointed (they are small). Whole
+    The summaries are computed once and written (they are small). Whole
     records come from splitting each chunk where it lies; the pieces that
     continue across a chunk boundary (at most the first and the last of a
     chunk) are cut out with anchored patterns that read one record each,
     shuffled by record and joined in chunk order."""
-    summaries = chunk_summaries(chunks).checkpoint()
+    summaries = materialize(chunk_summaries(chunks), "chunk_summaries")
     s = broadcast_if_small(
         summaries.select("export_id", "seq", "inside_quotes", "records_before", "ends", "at_boundary", "ends_on_boundary")
     )

@@ -21,3 +21,13 @@ def pin(df: DataFrame, table: str) -> DataFrame:
     and its lineage is cut for executor loss."""
     df.write.format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and return the
+    written rows: computed once, lineage cut, safe from executor loss."""
+    from ..workspace import new_folder
+
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
