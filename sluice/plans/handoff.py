@@ -79,3 +79,18 @@ def staged_csv_handoff(spark: SparkSession, source_dir: str, limit: int = 8 * 10
 # --- what the hand-offs return, stated as SQL over the same tables ------------
 
 STAGED_CSV_HANDOFF_SQL = "SELECT * FROM postings"
+
+POSTINGS_CSV_EXPORT_SQL = """
+SELECT CAST(posting_id AS VARCHAR) AS posting_id, entity_code, account, cost_center,
+       CAST(posting_date AS VARCHAR) AS posting_date, CAST(amount AS VARCHAR) AS amount, currency, voucher_text,
+       CAST(created_at AS VARCHAR) AS created_at, CAST(updated_at AS VARCHAR) AS updated_at,
+       CAST(inserted_at AS VARCHAR) AS inserted_at
+FROM postings
+"""
+
+WRITE_CSV_SQL = """
+SELECT CAST(order_id AS VARCHAR) AS order_id, site_code, title, notes, CAST(is_urgent AS VARCHAR) AS is_urgent,
+       CAST(is_closed AS VARCHAR) AS is_closed, CAST(quantity AS VARCHAR) AS quantity, CAST(cost AS VARCHAR) AS cost,
+       CAST(opened_at AS VARCHAR) AS opened_at, CAST(modified_at AS VARCHAR) AS modified_at
+FROM work_orders
+"""

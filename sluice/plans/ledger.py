@@ -523,3 +523,17 @@ WHERE EXISTS (SELECT 1 FROM runs r WHERE r.slice_key = p.entity_code AND r.load_
   AND NOT EXISTS (SELECT 1 FROM runs r WHERE r.slice_key = p.entity_code AND r.load_time >= p.inserted_at
                 AND r.mark_value < p.updated_at)
 """
+
+GL_POSTINGS_CATCH_UP_RUNS_SQL = f"""
+WITH RECURSIVE runs(k, lo, hi, top) AS (
+  SELECT 1, TIMESTAMP '2023-01-01 00:00:00', TIMESTAMP '2023-01-01 00:00:00' + INTERVAL 30 DAY,
+         (SELECT max(updated_at) FROM postings)
+  UNION ALL
+  SELECT k + 1, m, m + INTERVAL 30 DAY, top FROM (
+    SELECT k, top, coalesce((SELECT max(updated_at) FROM postings WHERE updated_at > lo AND updated_at <= hi), hi) AS m
+    FROM runs
+  ) WHERE m < top
+)
+SELECT {POSTINGS_COLUMNS_SQL}, CAST(r.k AS INTEGER) AS run_no
+FROM postings p JOIN runs r ON p.updated_at > r.lo AND p.updated_at <= r.hi
+"""
