@@ -133,3 +133,21 @@ FROM ok
 WHERE CAST(json_extract(body, '$.TotalNumberOfRecords') AS BIGINT)
    <> coalesce(json_array_length(CAST(json_extract_string(body, '$.DataTable') AS JSON), '$.table'), 0)
 """
+
+BUILDING_RECORDS_TYPED_SQL = """
+WITH ok AS (
+  SELECT response_id, CAST(json_extract_string(body, '$.DataTable') AS JSON) AS dt FROM api_responses
+  WHERE coalesce(json_extract(body, '$.Success')::VARCHAR, '') <> 'false' AND source_table = 'buildings'),
+el AS (
+  SELECT response_id, i - 1 AS element_no, json_extract(dt, '$.table[' || (i - 1) || ']') AS e
+  FROM ok, range(1, CAST(coalesce(json_array_length(dt, '$.table'), 0) AS BIGINT) + 1) t(i))
+SELECT response_id, CAST(element_no AS INTEGER) AS element_no,
+       CAST(json_extract(e, '$.BuildingId') AS BIGINT) AS building_id,
+       json_extract_string(e, '$.Name') AS name,
+       json_extract_string(e, '$.Address') AS address,
+       TRY_CAST(json_extract_string(e, '$.AreaM2') AS DOUBLE) AS area_m2,
+       CAST(json_extract(e, '$.Built') AS INTEGER) AS built,
+       CAST(json_extract(e, '$.Tags') AS VARCHAR[]) AS tags,
+       json_extract_string(e, '$.Owner.OrgNo') AS owner_org_no
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
