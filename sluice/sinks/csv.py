@@ -68,21 +68,53 @@ def _field_bytes(col) -> F.Column:
     return F.coalesce(F.octet_length(col) + quotes, F.lit(0)) + F.lit(3)
 
 
+def record_width(text: DataFrame) -> F.Column:
+    """Upper bound of a record's encoded size in bytes."""
+    return sum((_field_bytes(F.col(f"`{c}`")) for c in text.columns), F.lit(0))
+
+
+def _per_file(max_bytes: int, header: int, widest: int) -> int:
+    """Records per file so that the bytes before a file's last record stay
+    within ``max_bytes`` when no record is wider than ``widest``."""
+    if widest <= 0 or max_bytes <= header:
+        return 1
+    return max(1, (max_bytes - header) // widest + 1)
+
+
 def records_per_file(df: DataFrame, max_bytes: int) -> int:
-    """Records per file so that no file passes ``max_bytes`` except by its
-    last record: taken from the widest encoded record, computed in one
-    aggregate pass, so the bound holds for any mix of rows."""
+    """Records per file from the widest encoded record (one aggregate pass)."""
     text = as_text(df)
-    widest = text.agg(F.max(sum((_field_bytes(F.col(f"`{c}`")) for c in text.columns), F.lit(0)))).first()[0]
+    widest = text.agg(F.max(record_width(text))).first()[0]
     header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
-    if not widest:
-        return 1
-    return max(1, (max_bytes - header) // int(widest) + 1) if max_bytes > header else 1
+    return _per_file(max_bytes, header, int(widest or 0))
+
 
+def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_quantile: float = 0.99) -> None:
+    """Write gzip-compressed CSV staging files of bounded uncompressed size.
 
-def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3) -> None:
-    """Write gzip-compressed CSV staging files of bounded uncompressed size."""
-    write_csv(df, path, compression="gzip", max_records_per_file=records_per_file(df, max_bytes))
+    No file passes ``max_bytes`` except by its last record. Spark rolls files
+    by record count, so the count comes from the widest record; to keep a
+    few very wide records from shrinking every file, records wider than the
+    ``wide_quantile`` width are written in a second pass with their own
+    count. One aggregate pass measures the widths first."""
+    text = as_text(df)
+    width = record_width(text)
+    stats = text.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(width).alias("widest"),
+        F.percentile_approx(width, wide_quantile, 1000).alias("cut"),
+    ).first()
+    header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
+    widest, cut = int(stats["widest"] or 0), int(stats["cut"] or 0)
+    if stats["n"] == 0 or widest <= 2 * cut:
+        write_csv(df, path, compression="gzip", max_records_per_file=_per_file(max_bytes, header, widest))
+        return
+    measured = text.withColumn("__width", width)
+    write_csv(measured.where(F.col("__width") <= cut).drop("__width"), path, "gzip", _per_file(max_bytes, header, cut))
+    wide = measured.where(F.col("__width") > cut).drop("__width")
+    as_text(wide).write.options(**WRITE_OPTIONS).option("compression", "gzip").option(
+        "maxRecordsPerFile", _per_file(max_bytes, header, widest)
+    ).mode("append").csv(path)
 
 
 def csv_manifest(spark: SparkSession, path: str) -> DataFrame:

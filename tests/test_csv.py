@@ -70,3 +70,17 @@ def test_load_by_name_ignores_case_order_and_extras(spark, tmp_path):
     ])
     row = csv.load_by_name(spark, path, schema).first()
     assert row.id == 1 and str(row.amt) == "1.25" and row.missing is None and row.ts.microsecond == 500000
+
+
+def test_a_few_wide_records_do_not_shrink_every_file(spark, tmp_path):
+    rows = [(i, "x" * (20_000 if i % 500 == 0 else 20)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id int, s string").repartition(2)
+    path = str(tmp_path / "wide")
+    limit = 64 * 1024
+    csv.stage_files(df, path, limit)
+    files = _files(path)
+    sizes = [len(gzip.open(f, "rb").read()) for f in files]
+    assert max(sizes) <= 2 * limit
+    assert len(files) < 20
+    assert sum(m.rows for m in csv.csv_manifest(spark, path).collect()) == 5000
+    assert sorted(tuple(r) for r in csv.load_by_name(spark, path, df.schema).collect()) == sorted(rows)
