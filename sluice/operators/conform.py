@@ -239,6 +239,12 @@ def cast(df: DataFrame, plan: list[ColumnPlan], renamed: bool = True) -> DataFra
     return df.select(*cols)
 
 
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Rename every column to its folded ASCII identifier; raises when a name
+    cannot be folded or two names fold to the same identifier."""
+    return df.toDF(*fold_names(df.columns))
+
+
 def conform_sqlserver(df: DataFrame) -> DataFrame:
     """Conform a DataFrame read from SQL Server by the server's type rules."""
     return cast(df, sqlserver_plan(describe_sqlserver(df.schema)), renamed=False)

@@ -96,3 +96,10 @@ def test_user_mapper_is_one_projection(spark):
 
     out = conform.apply_mapper(df, mapper)
     assert out.columns == ["id", "amount"] and str(out.first().amount) == "2.50"
+
+
+def test_normalize_names_on_a_frame(spark):
+    df = spark.createDataFrame([(1, 2)], "`BELØP` int, `Område_Kode` int")
+    assert conform.normalize_names(df).columns == ["belop", "omrade_kode"]
+    with pytest.raises(ValueError):
+        conform.normalize_names(spark.createDataFrame([(1, 2)], "`føø` int, `foo` int"))
