@@ -106,7 +106,8 @@ def api_record_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame
     d = env.decode(responses(spark, source_dir)).where(F.col("__env").isNotNull() & ~F.col("__failed"))
     total = F.variant_get(F.col("__env"), "$.TotalNumberOfRecords", "variant")
     stated = F.try_variant_get(F.col("__env"), "$.TotalNumberOfRecords", "bigint")
-    actual = F.coalesce(F.size(env.table_elements(F.col("__env"))), F.lit(0)).cast("bigint")
+    elements = env.table_elements(F.col("__env"))
+    actual = F.when(elements.isNull(), F.lit(0)).otherwise(F.size(elements)).cast("bigint")
     return (
         d.where(env.is_numeric(total))
         .select("response_id", "source_table", stated.alias("stated"), actual.alias("actual"))
