@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,5 +148,3 @@ def run_ingest(
     staged = stage_load(spark, source, database, target, run, plan, raw, source_name, prefix)
     return staged.publish(history=history, snapshot=snapshot)
 
-
-SourceFn = Callable[[], DataFrame]

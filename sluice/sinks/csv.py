@@ -81,14 +81,6 @@ def _per_file(max_bytes: int, header: int, widest: int) -> int:
     return max(1, (max_bytes - header) // widest + 1)
 
 
-def records_per_file(df: DataFrame, max_bytes: int) -> int:
-    """Records per file from the widest encoded record (one aggregate pass)."""
-    text = as_text(df)
-    widest = text.agg(F.max(record_width(text))).first()[0]
-    header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
-    return _per_file(max_bytes, header, int(widest or 0))
-
-
 def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_quantile: float = 0.99) -> None:
     """Write gzip-compressed CSV staging files of bounded uncompressed size.
 

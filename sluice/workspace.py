@@ -51,10 +51,6 @@ def new_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for files one run writes."""
     safe = re.sub(r"[^a-z0-9_]", "_", label.lower())

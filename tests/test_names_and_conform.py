@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,7 +77,7 @@ def test_conform_sqlserver_frame_types(spark):
 def test_decimal_cast_rounds_half_away_from_zero(spark):
     df = spark.sql("SELECT CAST(-0.00500 AS DECIMAL(38,5)) a UNION ALL SELECT CAST(0.00500 AS DECIMAL(38,5))")
     plan = [conform.ColumnPlan("a", "a", T.DecimalType(38, 2))]
-    assert sorted(r[0] for r in conform.cast(df, plan).collect()) == sorted([__import__("decimal").Decimal("-0.01"), __import__("decimal").Decimal("0.01")])
+    assert sorted(r[0] for r in conform.cast(df, plan).collect()) == sorted([Decimal("-0.01"), Decimal("0.01")])
 
 
 def test_conform_text_descriptions_keep_names(spark):
@@ -103,3 +105,10 @@ def test_normalize_names_on_a_frame(spark):
     assert conform.normalize_names(df).columns == ["belop", "omrade_kode"]
     with pytest.raises(ValueError):
         conform.normalize_names(spark.createDataFrame([(1, 2)], "`føø` int, `foo` int"))
+
+
+def test_conform_oracle_frame(spark):
+    df = spark.createDataFrame([(1, "x", Decimal("2.5"))], "`BILAG_ID` bigint, `Tekst` string, `Beløp` decimal(10,2)")
+    out = conform.conform_oracle(df)
+    assert out.columns == ["bilag_id", "tekst", "belop"]
+    assert [f.dataType for f in out.schema.fields] == [T.DecimalType(19, 0), T.StringType(), T.DecimalType(10, 2)]
