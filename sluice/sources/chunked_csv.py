@@ -168,6 +168,23 @@ def records(chunks: DataFrame) -> DataFrame:
     )
 
 
+def chunks_from_files(spark, path: str, glob: str = "*") -> DataFrame:
+    """Chunk files laid out as ``<path>/<export_id>/<seq>[.<ext>]`` as
+    (export_id, seq, content): one row per file, read by executors."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(path)
+    )
+    parts = F.regexp_extract(F.col("path"), r"([^/]+)/(\d+)(?:\.[^/]*)?$", 0)
+    return files.select(
+        F.regexp_extract(F.col("path"), r"([^/]+)/\d+(?:\.[^/]*)?$", 1).alias("export_id"),
+        F.regexp_extract(F.col("path"), r"/(\d+)(?:\.[^/]*)?$", 1).cast("int").alias("seq"),
+        "content",
+    ).where(parts != "")
+
+
 def scan_chunked_csv(chunks: DataFrame) -> DataFrame:
     """Data records of every export (the header record dropped), numbered
     from 1."""

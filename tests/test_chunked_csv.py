@@ -8,7 +8,7 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluice.sources.chunked_csv import chunk_summaries, file_totals, records, scan_chunked_csv
+from sluice.sources.chunked_csv import chunk_summaries, chunks_from_files, file_totals, records, scan_chunked_csv
 
 SCHEMA = "export_id string, seq int, content binary"
 
@@ -71,3 +71,16 @@ def test_totals_count_records_without_parsing(spark):
     totals = {r.export_id: (r.bytes, r.records) for r in file_totals(chunk_summaries(chunks_df(spark, files))).collect()}
     assert totals == {"x": (len(SAMPLE), 5), "y": (3, 1), "z": (0, 0)}
     assert records(chunks_df(spark, files)).where("export_id = 'x'").count() == 5
+
+
+def test_chunks_from_files(spark, tmp_path):
+    cuts = [0, 9, 40, 41, len(SAMPLE)]
+    for e in ("exp-a", "exp-b"):
+        (tmp_path / e).mkdir()
+        for i in range(len(cuts) - 1):
+            (tmp_path / e / f"{i}.part").write_bytes(SAMPLE[cuts[i]:cuts[i + 1]])
+    chunks = chunks_from_files(spark, str(tmp_path))
+    assert sorted((r.export_id, r.seq) for r in chunks.select("export_id", "seq").collect()) == [
+        (e, i) for e in ("exp-a", "exp-b") for i in range(4)]
+    got = {(r.export_id, r.record_no): list(r.fields) for r in scan_chunked_csv(chunks).collect()}
+    assert got == expected({"exp-a": [SAMPLE], "exp-b": [SAMPLE]})
