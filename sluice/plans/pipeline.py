@@ -89,7 +89,9 @@ class StagedLoad:
     start: dt.datetime
 
     def publish(self, history: bool = True, snapshot: bool = True) -> LoadResult:
-        """Append the staged rows to history and make them the snapshot.
+        """Append the staged rows to history and make them the snapshot, then
+        record the run: its staged-file manifest goes to
+        ``<target>__manifests`` and its report to ``<target>__reports``.
 
         History is written first: if the run stops between the two, the
         snapshot still shows the previous load and history holds this run's
@@ -101,10 +103,20 @@ class StagedLoad:
         if history_name:
             append_history(self.spark, self.staged.frame(self.spark), history_name)
         view = replace_snapshot(self.spark, self.staged, self.database, self.target) if snapshot else None
-        manifest = staged_files(self.spark, self.staged.table)
+        run_id = self.run.run_id if self.run is not None else "run"
+        manifests = qualified(self.database, f"{self.target}__manifests")
+        append_history(
+            self.spark, staged_files(self.spark, self.staged.table).withColumn("run_id", F.lit(run_id)), manifests
+        )
+        manifest = self.spark.table(manifests).where(F.col("run_id") == run_id).drop("run_id")
         files = manifest.count()
         sink = "+".join(s for s, on in (("history", history), ("snapshot", snapshot)) if on)
         report = RunReport(self.source_name, sink, self.start, _now(), self.columns, self.staged.rows, files)
+        append_history(
+            self.spark,
+            report.frame(self.spark).withColumn("run_id", F.lit(run_id)),
+            qualified(self.database, f"{self.target}__reports"),
+        )
         return LoadResult(report, self.staged, history_name, view, manifest)
 
 

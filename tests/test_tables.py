@@ -96,3 +96,13 @@ def test_incremental_work_orders_without_marks_writes_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="no high-water marks"):
         work_orders.work_orders_incremental_load(spark, src)
     assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_each_publish_records_its_manifest_and_report(spark):
+    db = new_database(spark, "t")
+    run_ingest(spark, spark.createDataFrame([(1,)], "a int"), db, "x", run("r1"))
+    run_ingest(spark, spark.createDataFrame([(2,), (3,)], "a int"), db, "x", run("r2", 2))
+    reports = {r.run_id: r.rows for r in spark.table(qualified(db, "x__reports")).collect()}
+    assert reports == {"r1": 1, "r2": 2}
+    per_run = spark.table(qualified(db, "x__manifests")).groupBy("run_id").agg(F.sum("rows").alias("n")).collect()
+    assert {r.run_id: r.n for r in per_run} == {"r1": 1, "r2": 2}
