@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.compare import multiset_diff
 from ..operators.conform import ColumnPlan, cast, rename
-from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage, add_raw
-from ..sinks.tables import Staged, append_history, replace_snapshot, stage, staged_files
+from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage, add_raw, lineage_names
+from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_history, replace_snapshot, stage, staged_files
 from ..workspace import qualified
 
 
@@ -160,3 +161,37 @@ def run_ingest(
     staged = stage_load(spark, source, database, target, run, plan, raw, source_name, prefix)
     return staged.publish(history=history, snapshot=snapshot)
 
+
+
+def latest_history_run(history: DataFrame, prefix: str = DEFAULT_PREFIX) -> str | None:
+    """The run id with the greatest load time in a history table. One row per
+    run reaches the driver's answer, found by a partial aggregate."""
+    row = (
+        history.groupBy(F.col(f"{prefix}run_id").alias("run_id"))
+        .agg(F.max(f"{prefix}load_time").alias("load_time"))
+        .orderBy(F.col("load_time").desc_nulls_last(), F.col("run_id").desc())
+        .first()
+    )
+    return None if row is None else row["run_id"]
+
+
+def snapshot_history_diff(
+    spark: SparkSession, database: str, target: str, run_id: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Rows on which the published snapshot of ``target`` and one run's rows
+    in its history disagree: (side, *data columns, copies).
+
+    After a clean publish the two hold the same rows and the result is
+    empty. A run that appended to history but stopped before the snapshot
+    switch leaves the previous load published: its rows show as
+    ``snapshot_only`` and the stranded run's as ``history_only``. The run is
+    ``run_id``, by default the latest in history by load time. Lineage
+    columns are not compared, so a rerun that loads the same rows again
+    matches."""
+    history = spark.table(qualified(database, target))
+    snapshot = spark.table(qualified(database, target + SNAPSHOT_POSTFIX))
+    run_id = run_id if run_id is not None else latest_history_run(history, prefix)
+    lineage = {c.lower() for c in lineage_names(prefix)}
+    data_cols = [c for c in snapshot.columns if c.lower() not in lineage]
+    appended = history.where(F.col(f"{prefix}run_id") == F.lit(run_id))
+    return multiset_diff(snapshot, appended, data_cols, "snapshot_only", "history_only")
