@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,16 +178,17 @@ def gl_postings_catch_up_runs(spark: SparkSession, source_dir: str, window_days:
     """Catch an empty history up with the source by windowed incremental runs.
 
     Run k appends the rows with m(k-1) < updated_at <= m(k-1) + window and
-    then reads its mark from history: the greatest updated_at there, or
+    then takes its mark from history: the greatest updated_at there, or
     m(k-1) + window when it loaded nothing. Runs stop once the mark reaches
     the source's greatest updated_at.
 
     The rows above the first mark are read from the source once and written
     range-partitioned and sorted by the cursor, so the Parquet statistics let
     each run's pushed-down window filter skip all but the row groups of its
-    window instead of scanning the whole source again. Only the new rows can
-    lie above the previous mark, so each mark read likewise touches just the
-    files the run wrote."""
+    window instead of scanning the whole source again. Every older history
+    row lies at or below the previous mark, so the greatest updated_at in
+    history is the greatest one the run appended: it is observed while the
+    rows are written, and history is not read back."""
     db = new_database(spark, TARGET)
     history = qualified(db, TARGET)
     src = postings(spark, source_dir)
@@ -209,8 +210,9 @@ def gl_postings_catch_up_runs(spark: SparkSession, source_dir: str, window_days:
         k += 1
         upper = mark + window
         rows = staged.where((F.col(CURSOR) > typed_literal(mark, ts)) & (F.col(CURSOR) <= typed_literal(upper, ts)))
-        append_history(spark, rows.withColumn("run_no", F.lit(k)), history)
-        new_top = spark.table(history).where(F.col(CURSOR) > typed_literal(mark, ts)).agg(F.max(CURSOR)).first()[0]
+        appended = Observation(f"catch_up_{k}")
+        append_history(spark, rows.withColumn("run_no", F.lit(k)).observe(appended, F.max(CURSOR).alias("top")), history)
+        new_top = appended.get["top"]
         mark = new_top if new_top is not None else upper
         if mark >= top:
             break

@@ -110,7 +110,7 @@ class StagedLoad:
             self.spark, staged_files(self.spark, self.staged.table).withColumn("run_id", F.lit(run_id)), manifests
         )
         manifest = self.spark.table(manifests).where(F.col("run_id") == run_id).drop("run_id")
-        files = manifest.count()
+        files = len(self.spark.table(self.staged.table).inputFiles())
         sink = "+".join(s for s, on in (("history", history), ("snapshot", snapshot)) if on)
         report = RunReport(self.source_name, sink, self.start, _now(), self.columns, self.staged.rows, files)
         append_history(
