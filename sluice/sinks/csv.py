@@ -10,6 +10,10 @@ back as null and quoted ones as ``''``.
 
 Limit: in a one-column file a null is a blank line, which CSV readers skip;
 hand off one-column tables in another format.
+
+:func:`write_excel_csv` writes the other common form, that of Python's
+``csv`` module by default: CRLF after every record, a field quoted only when
+it holds a comma, a quote, CR or LF, and null written like ''.
 """
 
 from __future__ import annotations
@@ -56,6 +60,62 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, max_reco
     w.csv(path)
 
 
+# Characters that make Python's default CSV dialect quote a field.
+EXCEL_QUOTE_TRIGGERS = '[,"\r\n]'
+# monotonically_increasing_id() keeps a row's position in its partition in
+# the low 33 bits.
+_ROW_IN_PARTITION = 1 << 33
+
+
+def excel_field(col: F.Column) -> F.Column:
+    """A text value as Python's default CSV dialect writes it: quoted, inner
+    quotes doubled, only when it holds a comma, a quote, CR or LF; null as ''."""
+    quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(col.rlike(EXCEL_QUOTE_TRIGGERS), quoted).otherwise(F.coalesce(col, F.lit("")))
+
+
+def excel_record(text: DataFrame) -> F.Column:
+    """One record without its line end. A record of a single empty field is
+    written ``""`` so that it is not a blank line."""
+    fields = [excel_field(F.col(f"`{c}`")) for c in text.columns]
+    if len(fields) == 1:
+        return F.when(fields[0] == F.lit(""), F.lit('""')).otherwise(fields[0])
+    return F.concat_ws(",", *fields)
+
+
+def excel_header(columns: list[str]) -> str:
+    import csv as pycsv
+    import io
+
+    buf = io.StringIO()
+    pycsv.writer(buf).writerow(columns)
+    return buf.getvalue()
+
+
+def write_excel_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write ``df`` as headed CSV in Python's default dialect, byte for byte
+    what ``csv.writer`` makes of the same text values, into the new folder
+    ``path``. Values take their SQL text form, as in :func:`write_csv`.
+
+    Each write task prefixes the header to the first record it writes, so
+    every file starts with the header and the rows are never shuffled or
+    numbered across partitions. An empty input gives one header-only file.
+    Files are not rolled by record count, which would start files without
+    a header."""
+    text = as_text(df)
+    header = excel_header(df.columns)
+    if text.limit(1).count() == 0:
+        lines = df.sparkSession.createDataFrame([(header[:-2],)], "value string").coalesce(1)
+    else:
+        first = (F.monotonically_increasing_id() % F.lit(_ROW_IN_PARTITION)) == 0
+        record = excel_record(text)
+        lines = text.select(F.when(first, F.concat(F.lit(header), record)).otherwise(record).alias("value"))
+    w = lines.write.option("lineSep", "\r\n").option("maxRecordsPerFile", 0)
+    if compression:
+        w = w.option("compression", compression)
+    w.text(path)
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read headed CSV files written by :func:`write_csv`; all columns text."""
     return spark.read.options(**READ_OPTIONS).csv(path)

@@ -84,3 +84,58 @@ def test_a_few_wide_records_do_not_shrink_every_file(spark, tmp_path):
     assert len(files) < 20
     assert sum(m.rows for m in csv.csv_manifest(spark, path).collect()) == 5000
     assert sorted(tuple(r) for r in csv.load_by_name(spark, path, df.schema).collect()) == sorted(rows)
+
+
+def python_csv(columns, rows) -> bytes:
+    import csv as pycsv
+    import io
+
+    buf = io.StringIO()
+    w = pycsv.writer(buf)
+    w.writerow(columns)
+    w.writerows(rows)
+    return buf.getvalue().encode("utf-8")
+
+
+def part_files(path):
+    return sorted(os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-"))
+
+
+def test_excel_dialect_is_byte_for_byte_pythons(spark, tmp_path):
+    df = spark.createDataFrame([(str(i), s) for i, s in TRICKY], "id string, `s,t` string")
+    path = str(tmp_path / "excel")
+    csv.write_excel_csv(df.coalesce(1), path)
+    [only] = part_files(path)
+    assert open(only, "rb").read() == python_csv(df.columns, [tuple(r) for r in df.collect()])
+
+
+def test_excel_dialect_one_column_and_empty_values(spark, tmp_path):
+    df = spark.createDataFrame([(None,), ("",), ("x",)], "s string")
+    path = str(tmp_path / "one")
+    csv.write_excel_csv(df.coalesce(1), path)
+    [only] = part_files(path)
+    assert open(only, "rb").read() == b's\r\n""\r\n""\r\nx\r\n'
+
+
+def test_excel_dialect_heads_every_file(spark, tmp_path):
+    import csv as pycsv
+    import io
+
+    df = spark.createDataFrame([(i, s) for i, s in TRICKY * 5], "id int, s string").repartition(4)
+    path = str(tmp_path / "many")
+    csv.write_excel_csv(df, path, compression="gzip")
+    files = part_files(path)
+    assert len(files) > 1
+    rows = []
+    for f in files:
+        text = gzip.open(f, "rb").read().decode("utf-8")
+        assert text.startswith("id,s\r\n")
+        rows += list(pycsv.reader(io.StringIO(text, newline="")))[1:]
+    want = [[str(i), "" if s is None else s] for i, s in TRICKY * 5]
+    assert sorted(rows) == sorted(want)
+
+
+def test_excel_dialect_empty_input_is_one_header_file(spark, tmp_path):
+    path = str(tmp_path / "empty")
+    csv.write_excel_csv(spark.createDataFrame([], "a int, b string"), path)
+    assert [open(f, "rb").read() for f in part_files(path)] == [b"a,b\r\n"]
