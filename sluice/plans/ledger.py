@@ -338,14 +338,20 @@ def redelivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_posting_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current state of each posting: its row with the latest inserted_at,
-    and how many versions (distinct inserted_at) it has had."""
+    and how many versions (distinct inserted_at) it has had.
+
+    Two hash aggregates, by (posting, inserted_at) and then by posting, both
+    combined map-side: a posting with millions of versions moves as one row
+    per task and version count, and no task collects its versions."""
     p = postings(spark, source_dir)
     others = [c for c in p.columns if c != "inserted_at"]
-    latest = p.groupBy("posting_id").agg(
-        F.max(F.struct("inserted_at", *others)).alias("__latest"),
-        F.size(F.collect_set("inserted_at")).cast("bigint").alias("versions"),
+    per_version = p.groupBy("posting_id", "inserted_at").agg(F.max(F.struct(*others)).alias("__row"))
+    latest = per_version.groupBy("posting_id").agg(
+        F.max(F.struct("inserted_at", "__row")).alias("__latest"),
+        F.count("inserted_at").alias("versions"),
     )
-    return latest.select(*[F.col(f"__latest.{c}").alias(c) for c in p.columns], "versions")
+    picked = [F.col("__latest.inserted_at") if c == "inserted_at" else F.col(f"__latest.__row.{c}") for c in p.columns]
+    return latest.select(*[col.alias(c) for col, c in zip(picked, p.columns)], "versions")
 
 
 def null_cursor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
