@@ -48,3 +48,20 @@ def test_mark_joins_broadcast_the_marks_and_prune_columns(spark):
 def test_envelope_failures_read_only_needed_columns(spark):
     text = plan_text(property_api.envelope_failures(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<response_id:bigint,source_table:string,body:string>" in text
+
+
+def test_snapshot_history_diff_reads_one_run_in_one_shuffle(spark):
+    import datetime as dt
+
+    from sluice.operators.lineage import RunInfo
+    from sluice.plans.pipeline import run_ingest, snapshot_history_diff
+    from sluice.workspace import new_database
+
+    db = new_database(spark, "plan")
+    for day in (1, 2):
+        rows = spark.createDataFrame([(day, "x" * day)], "k int, t string")
+        run_ingest(spark, rows, db, "x", RunInfo("prod", f"r{day}", "job", "0.1.0", dt.datetime(2025, 3, day)))
+    text = plan_text(snapshot_history_diff(spark, db, "x"))
+    assert "EqualTo(_ingest__run_id,r2)" in text
+    assert text.count("Exchange") == 1
+    assert "_ingest__load_time" not in text.split("ReadSchema")[1].split("\n")[0]
