@@ -92,25 +92,35 @@ def excel_header(columns: list[str]) -> str:
     return buf.getvalue()
 
 
-def write_excel_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+def write_excel_csv(
+    df: DataFrame,
+    path: str,
+    compression: str | None = None,
+    max_records_per_file: int | None = None,
+    mode: str = "errorifexists",
+) -> None:
     """Write ``df`` as headed CSV in Python's default dialect, byte for byte
-    what ``csv.writer`` makes of the same text values, into the new folder
-    ``path``. Values take their SQL text form, as in :func:`write_csv`.
-
-    Each write task prefixes the header to the first record it writes, so
-    every file starts with the header and the rows are never shuffled or
-    numbered across partitions. An empty input gives one header-only file.
-    Files are not rolled by record count, which would start files without
-    a header."""
+    what ``csv.writer`` makes of the same text values, into ``path`` (a new
+    folder unless ``mode='append'``). Values take their SQL text form, as in
+    :func:`write_csv`.
+
+    Each write task puts the header in front of the record that opens a
+    file: its first record and, when files roll every
+    ``max_records_per_file`` records, every record at a multiple of that
+    count. So every file starts with the header, and the rows are never
+    shuffled or numbered across partitions. An empty input gives one
+    header-only file."""
     text = as_text(df)
     header = excel_header(df.columns)
+    per_file = int(max_records_per_file or 0)
     if text.limit(1).count() == 0:
         lines = df.sparkSession.createDataFrame([(header[:-2],)], "value string").coalesce(1)
     else:
-        first = (F.monotonically_increasing_id() % F.lit(_ROW_IN_PARTITION)) == 0
+        position = F.monotonically_increasing_id() % F.lit(_ROW_IN_PARTITION)
+        opens_file = (position % F.lit(per_file)) == 0 if per_file > 0 else position == 0
         record = excel_record(text)
-        lines = text.select(F.when(first, F.concat(F.lit(header), record)).otherwise(record).alias("value"))
-    w = lines.write.option("lineSep", "\r\n").option("maxRecordsPerFile", 0)
+        lines = text.select(F.when(opens_file, F.concat(F.lit(header), record)).otherwise(record).alias("value"))
+    w = lines.write.mode(mode).option("lineSep", "\r\n").option("maxRecordsPerFile", per_file)
     if compression:
         w = w.option("compression", compression)
     w.text(path)
@@ -141,14 +151,30 @@ def _per_file(max_bytes: int, header: int, widest: int) -> int:
     return max(1, (max_bytes - header) // widest + 1)
 
 
-def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_quantile: float = 0.99) -> None:
+def stage_files(
+    df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_quantile: float = 0.99, dialect: str = "round_trip"
+) -> None:
     """Write gzip-compressed CSV staging files of bounded uncompressed size.
 
     No file passes ``max_bytes`` except by its last record. Spark rolls files
     by record count, so the count comes from the widest record; to keep a
     few very wide records from shrinking every file, records wider than the
     ``wide_quantile`` width are written in a second pass with their own
-    count. One aggregate pass measures the widths first."""
+    count. One aggregate pass measures the widths first.
+
+    ``dialect`` is ``'round_trip'`` (:func:`write_csv`) or ``'excel'``
+    (:func:`write_excel_csv`, every file headed)."""
+    if dialect not in ("round_trip", "excel"):
+        raise ValueError(f"unknown CSV dialect {dialect!r}")
+
+    def write(part: DataFrame, per_file: int, mode: str) -> None:
+        if dialect == "excel":
+            write_excel_csv(part, path, "gzip", per_file, mode)
+        else:
+            as_text(part).write.options(**WRITE_OPTIONS).option("compression", "gzip").option(
+                "maxRecordsPerFile", per_file
+            ).mode(mode).csv(path)
+
     text = as_text(df)
     width = record_width(text)
     stats = text.agg(
@@ -159,20 +185,17 @@ def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_qua
     header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
     widest, cut = int(stats["widest"] or 0), int(stats["cut"] or 0)
     if stats["n"] == 0 or widest <= 2 * cut:
-        write_csv(df, path, compression="gzip", max_records_per_file=_per_file(max_bytes, header, widest))
+        write(df, _per_file(max_bytes, header, widest), "errorifexists")
         return
     measured = text.withColumn("__width", width)
-    write_csv(measured.where(F.col("__width") <= cut).drop("__width"), path, "gzip", _per_file(max_bytes, header, cut))
-    wide = measured.where(F.col("__width") > cut).drop("__width")
-    as_text(wide).write.options(**WRITE_OPTIONS).option("compression", "gzip").option(
-        "maxRecordsPerFile", _per_file(max_bytes, header, widest)
-    ).mode("append").csv(path)
+    write(measured.where(F.col("__width") <= cut).drop("__width"), _per_file(max_bytes, header, cut), "errorifexists")
+    write(measured.where(F.col("__width") > cut).drop("__width"), _per_file(max_bytes, header, widest), "append")
 
 
 def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One entry per CSV file in ``path``: number, rows (header excluded),
     bytes on disk. An empty load has one header-only file, so one entry."""
-    listing = list_files(spark, path, glob="*.csv*")
+    listing = list_files(spark, path, glob="part-*")
     return file_manifest(listing, read_csv_text(spark, path))
 
 

@@ -139,3 +139,39 @@ def test_excel_dialect_empty_input_is_one_header_file(spark, tmp_path):
     path = str(tmp_path / "empty")
     csv.write_excel_csv(spark.createDataFrame([], "a int, b string"), path)
     assert [open(f, "rb").read() for f in part_files(path)] == [b"a,b\r\n"]
+
+
+def test_excel_dialect_rolls_files_each_with_a_header(spark, tmp_path):
+    rows = [(str(i), s) for i, s in TRICKY * 3]
+    df = spark.createDataFrame(rows, "id string, s string").coalesce(1)
+    path = str(tmp_path / "rolled")
+    csv.write_excel_csv(df, path, max_records_per_file=4)
+    files = part_files(path)
+    assert len(files) == (len(rows) + 3) // 4
+    body = b"".join(open(f, "rb").read().removeprefix(b"id,s\r\n") for f in files)
+    assert all(open(f, "rb").read().startswith(b"id,s\r\n") for f in files)
+    assert b"id,s\r\n" + body == python_csv(df.columns, [tuple(r) for r in df.collect()])
+
+
+def test_excel_staging_is_headed_bounded_and_whole(spark, tmp_path):
+    import csv as pycsv
+    import io
+
+    rows = [(i, ("x" * (i % 50)) + "\r\n" + ("y" * (i % 7))) for i in range(2000)] + [(9999, "w" * 3000)]
+    df = spark.createDataFrame(rows, "id int, s string").repartition(3)
+    path = str(tmp_path / "stage_excel")
+    limit = 4096
+    csv.stage_files(df, path, limit, dialect="excel")
+    files = part_files(path)
+    assert len(files) > 3
+    got = []
+    for f in files:
+        text = gzip.open(f, "rb").read().decode("utf-8")
+        records = list(pycsv.reader(io.StringIO(text, newline="")))
+        assert records[0] == ["id", "s"] and ["id", "s"] not in records[1:]
+        last = io.StringIO()
+        pycsv.writer(last).writerow(records[-1])
+        assert len(text.encode()) - len(last.getvalue().encode()) <= limit
+        got += [(int(i), s) for i, s in records[1:]]
+    assert sorted(got) == sorted(rows)
+    assert sum(m.rows for m in csv.csv_manifest(spark, path).collect()) == len(rows)
