@@ -175,3 +175,22 @@ def test_excel_staging_is_headed_bounded_and_whole(spark, tmp_path):
         got += [(int(i), s) for i, s in records[1:]]
     assert sorted(got) == sorted(rows)
     assert sum(m.rows for m in csv.csv_manifest(spark, path).collect()) == len(rows)
+
+
+def test_excel_dialect_matches_python_on_random_text(spark, tmp_path):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\r\n\t\u0000é😀')), max_size=6))
+    runs = iter(range(10**6))
+
+    @settings(max_examples=12, deadline=None)
+    @given(rows=st.lists(st.tuples(text, text), min_size=1, max_size=8))
+    def check(rows):
+        path = str(tmp_path / f"r{next(runs)}")
+        df = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+        csv.write_excel_csv(df, path)
+        [only] = part_files(path)
+        assert open(only, "rb").read() == python_csv(df.columns, [tuple(r) for r in df.collect()])
+
+    check()
