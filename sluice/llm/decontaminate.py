@@ -83,7 +83,7 @@ def _matched(automaton: Broadcast, item_type: pa.DataType):
                 [
                     batch["row"], batch["text"], pa.array(counts),
                     pa.array([[{"start": s, "end": e} for s, e in _merged(x)] for x in spans], span_type),
-                    pa.array([sorted(x) for x in found], pa.list_(item_type)),
+                    pa.array([sorted(x - {None}) for x in found], pa.list_(item_type)),
                 ],
                 ["row", "text", "n_words", "spans", "items"],
             )
