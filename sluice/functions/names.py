@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Letters that fold to ASCII, in the order the rule applies them.
 LETTER_FOLDS = (("æ", "ae"), ("ø", "o"), ("å", "a"))
 
-IDENTIFIER = r"^[a-z_][a-z0-9_]*$"
+IDENTIFIER = r"^[a-z_][a-z0-9_]*\z"
 _IDENTIFIER_RE = re.compile(r"[a-z_][a-z0-9_]*")
 
 

@@ -14,10 +14,8 @@ def canonical(col: Column | str) -> Column:
 
 
 def timestamp_text(col: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS', plus '.' and six digits when the fraction is not zero."""
-    seconds = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(col, "SSSSSS")
-    return F.when(
-        col.isNotNull(),
-        F.when(micros == F.lit("000000"), seconds).otherwise(F.concat(seconds, F.lit("."), micros)),
-    )
+    """'YYYY-MM-DD HH:MM:SS', plus '.' and six digits when the fraction is not zero.
+    The clock value is taken as it is, whatever the session's time zone."""
+    text = col.cast("string")
+    fraction = F.split_part(text, F.lit("."), F.lit(2))
+    return F.when(fraction == "", text).otherwise(F.concat(F.split_part(text, F.lit("."), F.lit(1)), F.lit("."), F.rpad(fraction, 6, "0")))

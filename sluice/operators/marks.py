@@ -19,11 +19,6 @@ from pyspark.sql import types as T
 from ..functions.text import canonical
 from .joins import broadcast_if_small
 
-# How many whole-source marks (marks without a slice) a fan-out accepts;
-# high-water marks give at most one per job.
-WHOLE_SOURCE_MARKS_MAX = 10_000
-
-
 def completed_runs(load_runs: DataFrame, job_name: str | None = None) -> DataFrame:
     """Runs with status 'done' in environment 'prod', compared after trimming
     and lower-casing; optionally of one job (compared exactly)."""
@@ -115,18 +110,13 @@ def fanout_scan(
     row with the mark's slice_key and mark_value appended; a row matching none
     is absent. ``on_empty='error'`` raises when there are no marks.
     """
-    m = marks.select(F.col("slice_key").alias("__slice"), F.col("mark_value").alias("__mark"))
-    if on_empty == "error" and m.limit(1).count() == 0:
+    if on_empty == "error" and marks.limit(1).count() == 0:
         raise ValueError("no high-water marks: nothing defines what to extract")
-    keyed = broadcast_if_small(m.where(F.col("__slice").isNotNull()))
-    whole = m.where(F.col("__slice").isNull())
-    n_whole = whole.limit(WHOLE_SOURCE_MARKS_MAX + 1).count()
-    if n_whole > WHOLE_SOURCE_MARKS_MAX:
-        raise ValueError(f"more than {WHOLE_SOURCE_MARKS_MAX} whole-source marks")
-    out_cols = [df[c] for c in df.columns] + [F.col("__slice").alias("slice_key"), F.col("__mark").alias("mark_value")]
-    by_slice = df.join(keyed, (df[key] == keyed["__slice"]) & (df[cursor] > keyed["__mark"]), "inner").select(*out_cols)
-    if n_whole == 0:
-        return by_slice
-    whole_b = F.broadcast(whole)
-    by_whole = df.join(whole_b, df[cursor] > whole_b["__mark"], "inner").select(*out_cols)
-    return by_slice.unionByName(by_whole)
+    # every row looks up its own slice's marks and those of the whole source
+    # by an equal key, so one scan and one join serve any number of marks
+    own = F.concat(F.lit("slice "), F.col("slice_key").cast("string"))
+    m = marks.select(F.coalesce(own, F.lit("whole")).alias("__on"), F.col("slice_key").alias("__slice"), F.col("mark_value").alias("__mark"))
+    keys = F.array_compact(F.array(F.concat(F.lit("slice "), df[key].cast("string")), F.lit("whole")))
+    rows = df.withColumn("__key", F.explode(keys))
+    joined = rows.join(m, (F.col("__key") == F.col("__on")) & (F.col(cursor) > F.col("__mark")), "inner")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col("__slice").alias("slice_key"), F.col("__mark").alias("mark_value"))

@@ -287,33 +287,29 @@ def source_target_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+# log2 of a distinct-count sketch's buckets; the error is about 0.5 %
+SKETCH_SIZE = 15
+
+
+def column_profile(df: DataFrame) -> DataFrame:
     """Rows, exact nulls and approximate distinct values of every column.
 
-    Each row is unpivoted into (column, 64-bit hash of its value) and
-    aggregated by column name, so each task merges one small sketch per
-    column before the shuffle. Hashes keep exact-value semantics ('A' and
-    'a' differ); two distinct values sharing a hash is negligible next to
-    the sketch error."""
-    entries = F.array(
+    One global aggregate keeps a sketch per column, so each task sends one row
+    whatever its input, and an empty table still gives a row per column. The sketches take 64-bit
+    hashes: exact-value semantics ('A' and 'a' differ)."""
+    measures = []
+    for i, c in enumerate(df.columns):
+        value = F.col(f"`{c}`")
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_SIZE)
+        measures += [F.count_if(value.isNull()).alias(f"n{i}"), F.hll_sketch_estimate(sketch).alias(f"d{i}")]
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), *measures)
+    per_column = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"),
-            )
-            for c in df.columns
+            F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"n{i}").alias("nulls"), F.coalesce(f"d{i}", F.lit(0)).cast("double").alias("distinct_approx"))
+            for i, c in enumerate(df.columns)
         ]
     )
-    per_column = (
-        df.select(F.inline(entries))
-        .groupBy("column_name")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("h").isNull()).alias("nulls"),
-            F.approx_count_distinct("h", rsd).cast("double").alias("distinct_approx"),
-        )
-    )
-    return per_column.select("column_name", "rows", F.col("nulls").cast("bigint").alias("nulls"), "distinct_approx")
+    return totals.select(F.inline(per_column))
 
 
 def load_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,18 +336,13 @@ def latest_posting_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current state of each posting: its row with the latest inserted_at,
     and how many versions (distinct inserted_at) it has had.
 
-    Two hash aggregates, by (posting, inserted_at) and then by posting, both
-    combined map-side: a posting with millions of versions moves as one row
-    per task and version count, and no task collects its versions."""
+    The latest row is the first of a window, so each task drops older versions
+    before the one shuffle that carries whole rows. Versions are counted on two narrow columns."""
     p = postings(spark, source_dir)
-    others = [c for c in p.columns if c != "inserted_at"]
-    per_version = p.groupBy("posting_id", "inserted_at").agg(F.max(F.struct(*others)).alias("__row"))
-    latest = per_version.groupBy("posting_id").agg(
-        F.max(F.struct("inserted_at", "__row")).alias("__latest"),
-        F.count("inserted_at").alias("versions"),
-    )
-    picked = [F.col("__latest.inserted_at") if c == "inserted_at" else F.col(f"__latest.__row.{c}") for c in p.columns]
-    return latest.select(*[col.alias(c) for col, c in zip(picked, p.columns)], "versions")
+    newest = Window.partitionBy("posting_id").orderBy(F.desc("inserted_at"))
+    latest = p.withColumn("__n", F.row_number().over(newest)).where("__n = 1").drop("__n")
+    versions = p.select("posting_id", "inserted_at").distinct().groupBy("posting_id").agg(F.count("*").alias("versions"))
+    return latest.join(versions, "posting_id").select(*p.columns, "versions")
 
 
 def null_cursor_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from .pipeline import run_ingest
 from .runs import job_run
 
 TARGET = "property_api"
+# how JSON writes a number; a cast would also take 'NaN' and '12d'
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def building_elements(resp: DataFrame) -> DataFrame:
 def _number(v, data_type: str):
     """A JSON number, or a string holding one, as ``data_type``; else null."""
     t = F.schema_of_variant(v)
-    return F.when(env.is_numeric(v) | (t == "STRING"), F.try_variant_get(v, "$", data_type))
+    text = (t == "STRING") & F.try_variant_get(v, "$", "string").rlike(JSON_NUMBER)
+    return F.when(env.is_numeric(v) | text, F.try_variant_get(v, "$", data_type))
 
 
 def building_records_typed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,8 +74,9 @@ def mark_lag_by_slice(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("job_name", "slice_key")
         .agg(F.max("load_time").alias("last_load_time"), F.max("mark_value").alias("last_mark"))
     )
-    micros = F.expr("timestampdiff(MICROSECOND, last_mark, last_load_time)")
-    return g.withColumn("lag_seconds", micros.cast("double") / F.lit(1_000_000.0))
+    # the interval of two clock values; a difference of timestamps would pass through the session's zone
+    lag = F.expr("CAST(CAST(last_load_time - last_mark AS INTERVAL SECOND) AS DECIMAL(20, 6))")
+    return g.withColumn("lag_seconds", lag.cast("double"))
 
 
 def repeated_mark_runs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ records, white space kept, a header line in every file. Values are written
 as their SQL text form (``CAST(x AS STRING)``), so decimals keep their scale
 and timestamps read back exactly. A null is an empty unquoted field and an
 empty string is ``""``; the reader keeps them apart by giving Spark a null
-marker that plain text never holds (U+0001), so unquoted empty fields come
+marker drawn anew for each read, so unquoted empty fields come
 back as null and quoted ones as ``''``.
 
 Limit: in a one-column file a null is a blank line, which CSV readers skip;
@@ -18,10 +18,14 @@ it holds a comma, a quote, CR or LF, and null written like ''.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import materialize
 from .tables import file_manifest, list_files
 
 WRITE_OPTIONS = {
@@ -32,6 +36,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# whether a write leaves a _SUCCESS file in the folder
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -39,7 +45,6 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0001",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
@@ -98,6 +103,7 @@ def write_excel_csv(
     compression: str | None = None,
     max_records_per_file: int | None = None,
     mode: str = "errorifexists",
+    complete: bool = True,
 ) -> None:
     """Write ``df`` as headed CSV in Python's default dialect, byte for byte
     what ``csv.writer`` makes of the same text values, into ``path`` (a new
@@ -120,7 +126,7 @@ def write_excel_csv(
         opens_file = (position % F.lit(per_file)) == 0 if per_file > 0 else position == 0
         record = excel_record(text)
         lines = text.select(F.when(opens_file, F.concat(F.lit(header), record)).otherwise(record).alias("value"))
-    w = lines.write.mode(mode).option("lineSep", "\r\n").option("maxRecordsPerFile", per_file)
+    w = lines.write.mode(mode).option("lineSep", "\r\n").option("maxRecordsPerFile", per_file).option(MARK_COMPLETE, str(complete).lower())
     if compression:
         w = w.option("compression", compression)
     w.text(path)
@@ -128,7 +134,7 @@ def write_excel_csv(
 
 def read_csv_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read headed CSV files written by :func:`write_csv`; all columns text."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS, nullValue=uuid.uuid4().hex, enforceSchema="false").csv(path)
 
 
 def _field_bytes(col) -> F.Column:
@@ -167,29 +173,24 @@ def stage_files(
     if dialect not in ("round_trip", "excel"):
         raise ValueError(f"unknown CSV dialect {dialect!r}")
 
-    def write(part: DataFrame, per_file: int, mode: str) -> None:
+    def write(part: DataFrame, per_file: int, mode: str, last: bool) -> None:
         if dialect == "excel":
-            write_excel_csv(part, path, "gzip", per_file, mode)
+            write_excel_csv(part, path, "gzip", per_file, mode, last)
         else:
             as_text(part).write.options(**WRITE_OPTIONS).option("compression", "gzip").option(
                 "maxRecordsPerFile", per_file
-            ).mode(mode).csv(path)
+            ).option(MARK_COMPLETE, str(last).lower()).mode(mode).csv(path)
 
     text = as_text(df)
-    width = record_width(text)
-    stats = text.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(width).alias("widest"),
-        F.percentile_approx(width, wide_quantile, 1000).alias("cut"),
-    ).first()
+    text = materialize(text.withColumn("__width", record_width(text)), "csv_records")
+    width = F.col("__width")
+    stats = text.agg(F.max(width).alias("widest"), F.percentile_approx(width, wide_quantile, 1000).alias("cut")).first()
     header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
     widest, cut = int(stats["widest"] or 0), int(stats["cut"] or 0)
-    if stats["n"] == 0 or widest <= 2 * cut:
-        write(df, _per_file(max_bytes, header, widest), "errorifexists")
-        return
-    measured = text.withColumn("__width", width)
-    write(measured.where(F.col("__width") <= cut).drop("__width"), _per_file(max_bytes, header, cut), "errorifexists")
-    write(measured.where(F.col("__width") > cut).drop("__width"), _per_file(max_bytes, header, widest), "append")
+    wide = text.where(width > cut).drop("__width")
+    if widest > cut:
+        write(wide, _per_file(max_bytes, header, widest), "errorifexists", last=False)
+    write(text.where(width <= cut).drop("__width"), _per_file(max_bytes, header, cut), "append" if widest > cut else "errorifexists", last=True)
 
 
 def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -199,18 +200,33 @@ def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
     return file_manifest(listing, read_csv_text(spark, path))
 
 
+def files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str] | str]:
+    """The files of ``path`` in groups with the same header line; ``path`` itself
+    when all agree. Only header lines, and file names where they differ, reach the driver."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    firsts = lines.where("at = 0").withColumn("n", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    headers = materialize(firsts, "csv_headers")
+    if headers.select("header").distinct().limit(2).count() < 2:
+        return [path]
+    return [[unquote(f) for f in r["files"]] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
+
+
 def load_by_name(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read CSV files into ``schema`` by header name, ignoring case and order.
+    Each file is read by its own header, which is one line.
 
-    Columns the files lack are null, columns the schema lacks are ignored,
+    Columns a file lacks are null, columns the schema lacks are ignored,
     and values are cast from their text form."""
-    text = read_csv_text(spark, path)
-    by_lower: dict[str, str] = {}
-    for c in text.columns:
-        by_lower.setdefault(c.lower(), c)
-    cols = []
-    for f in schema.fields:
-        src = by_lower.get(f.name.lower())
-        value = F.col(f"`{src}`") if src is not None else F.lit(None)
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return text.select(*cols)
+    out = None
+    for files in files_by_header(spark, path):
+        text = read_csv_text(spark, files)
+        by_lower: dict[str, str] = {}
+        for c in text.columns:
+            by_lower.setdefault(c.lower(), c)
+        cols = []
+        for f in schema.fields:
+            src = by_lower.get(f.name.lower())
+            value = F.col(f"`{src}`") if src is not None else F.lit(None)
+            cols.append(value.cast(f.dataType).alias(f.name))
+        out = text.select(*cols) if out is None else out.union(text.select(*cols))
+    return out

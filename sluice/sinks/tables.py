@@ -51,7 +51,7 @@ def stage(df: DataFrame, database: str, target: str, run_id: str) -> Staged:
     return Staged(full, int(obs.get["rows"]))
 
 
-def _match_columns(source_cols: list[str], target_cols: list[str]) -> list[str]:
+def match_columns(source_cols: list[str], target_cols: list[str]) -> list[str]:
     """For each target column, the source column of the same name, ignoring case."""
     by_lower: dict[str, str] = {}
     for c in source_cols:
@@ -76,7 +76,7 @@ def append_history(spark: SparkSession, df: DataFrame, table: str) -> None:
         df.write.format("parquet").saveAsTable(table)
         return
     target = spark.table(table)
-    src = _match_columns(df.columns, target.columns)
+    src = match_columns(df.columns, target.columns)
     aligned = df.select(*[F.col(quote_ident(s)).cast(f.dataType).alias(f.name) for s, f in zip(src, target.schema.fields)])
     aligned.write.mode("append").format("parquet").saveAsTable(table)
 

@@ -8,7 +8,9 @@ string (encoded a second time) holding ``{"table": [...]}``. Only a literal
 Bodies are decoded with ``parse_json`` into variants, which keep every
 element as sent (objects, arrays, strings with their quotes, numbers, null),
 and split with ``posexplode``: each response becomes its own rows on the
-executor that read it, with no shuffle.
+executor that read it, with no shuffle. A key that an object repeats keeps its
+last value. What cannot be decoded is listed by :func:`malformed` with a reason, so
+that every response ends up in the records or in the quarantine.
 """
 
 from __future__ import annotations
@@ -41,7 +43,9 @@ def table_elements(env: Column) -> Column:
 
 
 def decode(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``__env`` (the decoded body) and ``__failed``."""
+    """Add ``__env`` (the decoded body) and ``__failed``. Repeated keys are a setting
+    of the session, which this turns on."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     env = envelope(F.col(body))
     return responses.withColumn("__env", env).withColumn("__failed", failed(F.col("__env")))
 
@@ -66,5 +70,9 @@ def envelope_failures(responses: DataFrame, keep: tuple[str, ...] = ("response_i
 
 
 def malformed(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "source_table"), body: str = "body") -> DataFrame:
-    """Responses whose body is not JSON at all."""
-    return decode(responses, body).where(F.col("__env").isNull()).select(*keep, F.lit("body is not valid JSON").alias("message"))
+    """Responses without a reported failure whose body or data table cannot be decoded."""
+    env = F.col("__env")
+    table = F.try_variant_get(env, "$.DataTable", "string")
+    lost = table.isNotNull() & table_elements(env).isNull()
+    reason = F.when(env.isNull(), "body is not valid JSON").when(lost, "DataTable holds no readable table")
+    return decode(responses, body).where(~F.col("__failed")).select(*keep, reason.alias("message")).where("message IS NOT NULL")

@@ -3,10 +3,10 @@ its own lineage (run id = micro-batch id, load time = when the batch
 started), and progress is kept in a checkpoint.
 
 Exactly-once appends: Structured Streaming replays a micro-batch after a
-restart when its commit did not reach the checkpoint. The run id of a batch
-is derived from the batch id, which a replay keeps, so a batch whose rows
-already reached history is skipped instead of appended twice. A batch's
-append is one Spark write job, committed as a whole.
+restart when its commit did not reach the checkpoint. Every batch has its own
+partition, which a replay overwrites, so a stop at any point, half-way through a
+write included, neither loses nor repeats rows. Readers see the history through a
+view without the partition column.
 
 ``trigger(availableNow=True)`` consumes everything available and stops,
 which suits scheduled catch-up runs; a long-running job uses a processing
@@ -19,11 +19,14 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage
-from ..sinks.tables import append_history
+from ..sinks.tables import match_columns
+from ..workspace import quote_ident
+
+# partition column of a streamed history
+BATCH = "__batch"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,10 +51,17 @@ class StreamLoad:
         return f"{self.job_name}-batch-{batch_id:09d}"
 
 
-def _already_appended(spark: SparkSession, table: str, column: str, run_id: str) -> bool:
-    if not spark.catalog.tableExists(table):
-        return False
-    return spark.table(table).where(F.col(column) == run_id).limit(1).count() > 0
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Make ``df`` the rows of one batch in ``table``, a view over the partitioned
+    table ``<table>__batches``. Both are created before any data is written."""
+    spark = df.sparkSession
+    stored = f"{table.removesuffix('`')}__batches`"
+    columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}, {BATCH} BIGINT) USING parquet PARTITIONED BY ({BATCH})")
+    names = [c for c in spark.table(stored).columns if c != BATCH]
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table} AS SELECT {', '.join(map(quote_ident, names))} FROM {stored}")
+    rows = df.select(*[quote_ident(c) for c in match_columns(df.columns, names)])
+    spark.sql(f"INSERT OVERWRITE TABLE {stored} PARTITION ({BATCH} = {int(batch_id)}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def batch_writer(
@@ -65,16 +75,11 @@ def batch_writer(
     ``reject`` selects rows for the quarantine table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         run = RunInfo(load.source_env, load.run_id(batch_id), load.job_name, load.version, _now())
-        run_col = f"{load.prefix}run_id"
         if reject is not None and load.quarantine is not None:
-            if not _already_appended(spark, load.quarantine, run_col, run.run_id):
-                append_history(spark, add_lineage(reject(batch), run, load.prefix), load.quarantine)
-        if _already_appended(spark, load.history, run_col, run.run_id):
-            return
+            write_batch(add_lineage(reject(batch), run, load.prefix), load.quarantine, batch_id)
         rows = transform(batch) if transform is not None else batch
-        append_history(spark, add_lineage(rows, run, load.prefix), load.history)
+        write_batch(add_lineage(rows, run, load.prefix), load.history, batch_id)
 
     return write
 

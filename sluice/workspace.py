@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``; where
-    that is unset, the catalog's warehouse folder, which holds managed tables
-    and is shared by the same token."""
+    that is unset, a local session uses its warehouse folder, and a cluster is
+    refused, as its machines might not share one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -25,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
