@@ -26,7 +26,7 @@ STARTS = (4, 5, 6)  # letters of a word start; shorter words count with their en
 # Evidence (likelihood ratio) a word start needs, so that chance does not make an entry
 LEAST_EVIDENCE = 18.0
 LARGEST_LEXICON = 20_000
-# The two numbers of the score curve are fitted on at most so many labelled rows
+# The two numbers of the score curve are fitted on about so many labelled rows
 CURVE_ROWS = 20_000
 # Harmless phrases that hold a word the lexicon may know
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "pathetic fallacy")
@@ -180,7 +180,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_densities(lexicon, batch["text"], automaton)), batch["toxic"].cast(pa.int32())], ["density", "toxic"])
 
-    chosen = rows.orderBy(F.xxhash64("text")).limit(CURVE_ROWS)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * CURVE_ROWS / (n_toxic + n_clean))
     seen = chosen.mapInArrow(density, "density double, toxic int").toPandas()
     slope, middle = _fitted_curve(seen["density"].to_numpy(), seen["toxic"].to_numpy())
     return Lexicon(lexicon.weights, exceptions, slope, middle)
