@@ -345,6 +345,57 @@ def latest_posting_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.join(versions, "posting_id").select(*p.columns, "versions")
 
 
+def posting_version_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each posting with the time it was valid and what changed.
+
+    A version is valid from its inserted_at up to ``valid_to``, the next one's
+    (null for the latest). ``changed`` names the columns that differ from the version
+    before. Repeated deliveries collapse before rows are ordered, so copies of one posting never meet in one task."""
+    p = postings(spark, source_dir)
+    by_age = Window.partitionBy("posting_id").orderBy("inserted_at")
+    compared = [c for c in p.columns if c not in ("posting_id", "inserted_at")]
+    versions = p.dropDuplicates(["posting_id", "inserted_at"]).select(
+        "*",
+        F.row_number().over(by_age).alias("version"),
+        F.lead("inserted_at").over(by_age).alias("valid_to"),
+        F.lag(F.struct(*compared)).over(by_age).alias("__before"),
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__before.{c}")), F.lit(c)) for c in compared]))
+    changed = F.when(F.col("version") > 1, differing).otherwise(F.array().cast("array<string>"))
+    return versions.select(*p.columns, "version", "valid_to", changed.alias("changed"))
+
+
+def ledger_restated_months(spark: SparkSession, source_dir: str, closing: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Company months before ``closing`` whose totals have changed since then.
+
+    Each posting counts once as it stood at closing and once as it stands now,
+    in the company and month of that version. Both versions come from one
+    aggregate, so the narrow columns are shuffled once and pre-reduced in each task."""
+    p = postings(spark, source_dir)
+    closed_at = typed_literal(closing, T.TimestampNTZType())
+    version = F.struct("inserted_at", SLICE, F.trunc(F.to_date("posting_date"), "month").alias("month"), "amount")
+    states = p.groupBy("posting_id").agg(
+        F.max(F.when(F.col("inserted_at") < closed_at, version)).alias("closed"), F.max(version).alias("current")
+    )
+    figures = states.select(
+        F.explode(F.array(F.struct(F.lit(True).alias("was"), F.col("closed").alias("v")), F.struct(F.lit(False).alias("was"), F.col("current").alias("v")))).alias("s")
+    ).select("s.was", "s.v.*")
+    was, now = F.col("was"), ~F.col("was")
+    months = (
+        figures.where(F.col("month") < F.to_date(closed_at))
+        .groupBy(SLICE, "month")
+        .agg(
+            F.count_if(was).alias("closed_postings"),
+            F.count_if(now).alias("current_postings"),
+            F.sum(F.when(was, F.col("amount"))).cast("decimal(38,5)").alias("closed_amount"),
+            F.sum(F.when(now, F.col("amount"))).cast("decimal(38,5)").alias("current_amount"),
+        )
+    )
+    return months.where(
+        (F.col("closed_postings") != F.col("current_postings")) | ~F.col("closed_amount").eqNullSafe(F.col("current_amount"))
+    )
+
+
 def null_cursor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings whose cursor is null: no mark-based load ever selects them."""
     # Rows equal in (posting_id, inserted_at) are copies, so the company is
@@ -536,3 +587,31 @@ WITH RECURSIVE runs(k, lo, hi, top) AS (
 SELECT {POSTINGS_COLUMNS_SQL}, CAST(r.k AS INTEGER) AS run_no
 FROM postings p JOIN runs r ON p.updated_at > r.lo AND p.updated_at <= r.hi
 """
+
+POSTING_VERSION_TIMELINE_SQL = f"""
+WITH versions AS (
+  SELECT {POSTINGS_COLUMNS_SQL}, row_number() OVER w AS n, lead(inserted_at) OVER w AS valid_to, lag(v) OVER w AS o
+  FROM (SELECT DISTINCT v.*, v FROM (SELECT postings AS v FROM postings))
+  WINDOW w AS (PARTITION BY posting_id ORDER BY inserted_at)
+)
+SELECT {POSTINGS_COLUMNS_SQL}, CAST(n AS INTEGER) AS version, valid_to,
+       [c FOR c IN [{", ".join(
+           f"CASE WHEN n > 1 AND {c} IS DISTINCT FROM o.{c} THEN '{c}' END"
+           for c in POSTINGS_COLUMNS_SQL.split(", ") if c not in ("posting_id", "inserted_at"))}] IF c IS NOT NULL] AS changed
+FROM versions
+"""
+
+LEDGER_RESTATED_MONTHS_SQL = """
+WITH closed AS (
+  SELECT DISTINCT ON (posting_id) entity_code, CAST(date_trunc('month', posting_date) AS DATE) AS month, amount
+  FROM postings WHERE inserted_at < TIMESTAMP '2024-07-01 00:00:00' ORDER BY posting_id, inserted_at DESC),
+latest AS (
+  SELECT DISTINCT ON (posting_id) entity_code, CAST(date_trunc('month', posting_date) AS DATE) AS month, amount
+  FROM postings ORDER BY posting_id, inserted_at DESC),
+c AS (SELECT entity_code, month, count(*) AS n, sum(amount) AS total FROM closed GROUP BY ALL),
+l AS (SELECT entity_code, month, count(*) AS n, sum(amount) AS total FROM latest GROUP BY ALL)
+SELECT entity_code, month, coalesce(c.n, 0) AS closed_postings, coalesce(l.n, 0) AS current_postings,
+       CAST(c.total AS DECIMAL(38,5)) AS closed_amount, CAST(l.total AS DECIMAL(38,5)) AS current_amount
+FROM c FULL JOIN l USING (entity_code, month)
+WHERE month < DATE '2024-07-01' AND (coalesce(c.n, 0) <> coalesce(l.n, 0) OR c.total IS DISTINCT FROM l.total)
+"""

@@ -8,7 +8,7 @@ source and forms its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import canonical
@@ -20,6 +20,12 @@ def load_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "load_runs")
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one clock column to another. The interval of two clock values
+    is taken, as a difference of timestamps would pass through the session's zone."""
+    return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(20, 6))").cast("double")
+
+
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current mark of every job and slice from completed production runs."""
     return _marks.high_water_marks(load_runs(spark, source_dir))
@@ -74,9 +80,7 @@ def mark_lag_by_slice(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("job_name", "slice_key")
         .agg(F.max("load_time").alias("last_load_time"), F.max("mark_value").alias("last_mark"))
     )
-    # the interval of two clock values; a difference of timestamps would pass through the session's zone
-    lag = F.expr("CAST(CAST(last_load_time - last_mark AS INTERVAL SECOND) AS DECIMAL(20, 6))")
-    return g.withColumn("lag_seconds", lag.cast("double"))
+    return g.withColumn("lag_seconds", seconds_between("last_mark", "last_load_time"))
 
 
 def repeated_mark_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,3 +177,113 @@ FROM (
 WHERE previous_rows > 0
   AND abs(CAST(rows_loaded - previous_rows AS DOUBLE) / CAST(previous_rows AS DOUBLE)) > 0.5
 """
+
+
+def runs_with_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed production runs with totals of their staged files: end_time,
+    files, rows and size_bytes. Files are summed per run before the join."""
+    per_run = (
+        read_table(spark, source_dir, "load_files")
+        .groupBy("run_id")
+        .agg(
+            F.max("stopped_at").alias("end_time"),
+            F.count(F.lit(1)).alias("files"),
+            F.sum("rows").alias("rows"),
+            F.sum("size_bytes").alias("size_bytes"),
+        )
+    )
+    return _marks.completed_runs(load_runs(spark, source_dir)).join(per_run, "run_id", "left")
+
+
+def load_run_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each completed production run took and what it staged.
+
+    A run ends when its last file is complete. ``complete`` tells whether the
+    files hold the rows the run logged, null where either count is missing."""
+    return runs_with_files(spark, source_dir).select(
+        "run_id",
+        "job_name",
+        "slice_key",
+        "load_time",
+        "end_time",
+        seconds_between("load_time", "end_time").alias("duration_seconds"),
+        F.coalesce("files", F.lit(0)).alias("files"),
+        "rows",
+        "size_bytes",
+        (F.col("rows") == F.col("rows_loaded")).alias("complete"),
+    )
+
+
+def overlapping_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of completed production runs of one job that ran at the same time
+    over the same slice, or of which one loaded the whole source.
+
+    A run is looked up by the day it started, among the days each earlier run
+    lasted, and by a key two runs share exactly once when their data overlap,
+    so runs are never paired with all others of their job."""
+    runs = runs_with_files(spark, source_dir).where(F.col("end_time").isNotNull())
+    whole = F.col("slice_key").isNull()
+    own = F.concat(F.lit("slice "), F.col("slice_key"))
+
+    def side(name: str, keys: Column, days: Column) -> DataFrame:
+        return runs.select(
+            F.col("run_id").alias(f"{name}_run_id"),
+            "job_name",
+            F.col("slice_key").alias(f"{name}_slice"),
+            F.col("load_time").alias(f"{name}_start"),
+            F.col("end_time").alias(f"{name}_end"),
+            F.explode(keys).alias("data"),
+            days.alias("day"),
+        )
+
+    lasted = F.sequence(F.to_date("load_time"), F.greatest(F.to_date("load_time"), F.to_date("end_time")))
+    first = side("first", F.when(whole, F.array(F.lit("whole"))).otherwise(F.array(own, F.lit("part"))), lasted)
+    first = first.withColumn("day", F.explode("day"))
+    second = side(
+        "second",
+        F.when(whole, F.array(F.lit("whole"), F.lit("part"))).otherwise(F.array(own, F.lit("whole"))),
+        F.to_date("load_time"),
+    )
+    earlier = F.struct("first_start", "first_run_id") < F.struct(
+        F.col("second_start").alias("first_start"), F.col("second_run_id").alias("first_run_id")
+    )
+    return (
+        first.join(second, ["job_name", "data", "day"])
+        .where(earlier & (F.col("second_start") < F.col("first_end")))
+        .select(
+            "first_run_id",
+            "second_run_id",
+            "job_name",
+            "first_slice",
+            "second_slice",
+            F.col("second_start").alias("overlap_start"),
+            F.least("first_end", "second_end").alias("overlap_end"),
+        )
+    )
+
+
+RUNS_WITH_FILES_SQL = f"""
+SELECT r.*, f.end_time, f.files, f.rows, f.size_bytes
+FROM (SELECT * FROM load_runs WHERE {COMPLETED_PROD_RUNS_SQL}) r
+LEFT JOIN (
+  SELECT run_id, max(stopped_at) AS end_time, count(*) AS files, CAST(sum(rows) AS BIGINT) AS rows,
+         CAST(sum(size_bytes) AS BIGINT) AS size_bytes
+  FROM load_files GROUP BY run_id) f ON f.run_id = r.run_id
+"""
+
+LOAD_RUN_DURATIONS_SQL = f"""
+SELECT run_id, job_name, slice_key, load_time, end_time,
+       CAST(epoch_us(end_time) - epoch_us(load_time) AS DOUBLE) / 1000000.0 AS duration_seconds,
+       coalesce(files, 0) AS files, rows, size_bytes, rows = rows_loaded AS complete
+FROM ({RUNS_WITH_FILES_SQL})
+"""
+
+OVERLAPPING_RUNS_SQL = f"""
+WITH runs AS (SELECT * FROM ({RUNS_WITH_FILES_SQL}) WHERE end_time IS NOT NULL)
+SELECT a.run_id AS first_run_id, b.run_id AS second_run_id, a.job_name, a.slice_key AS first_slice,
+       b.slice_key AS second_slice, b.load_time AS overlap_start, least(a.end_time, b.end_time) AS overlap_end
+FROM runs a JOIN runs b ON a.job_name = b.job_name
+  AND (a.slice_key = b.slice_key OR a.slice_key IS NULL OR b.slice_key IS NULL)
+  AND (a.load_time < b.load_time OR (a.load_time = b.load_time AND a.run_id < b.run_id))
+  AND b.load_time < a.end_time
+"""

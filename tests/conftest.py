@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "postings", "work_orders", "load_runs", "exports", "export_chunks", "api_responses", "source_columns",
+    "postings", "work_orders", "load_runs", "load_files", "exports", "export_chunks", "api_responses", "source_columns",
 )
 
 
