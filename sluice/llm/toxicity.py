@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..sources.tables import materialize, read_table
 
 TOXIC_SCORE = 0.7
@@ -26,6 +27,9 @@ STARTS = (4, 5, 6)  # letters of a word start; shorter words count with their en
 # Evidence (likelihood ratio) a word start needs, so that chance does not make an entry
 LEAST_EVIDENCE = 18.0
 LARGEST_LEXICON = 20_000
+# About so many labelled rows, chosen by a hash of their ids, are learned from; their ids are
+# sent to the documents, so that no text is shuffled to find its label
+LABELLED_ROWS = 200_000
 # The two numbers of the score curve are fitted on about so many labelled rows
 CURVE_ROWS = 20_000
 # Harmless phrases that hold a word the lexicon may know
@@ -206,10 +210,13 @@ def is_held_out():
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def learned_from(docs: DataFrame, labels: DataFrame) -> Lexicon:
-    """The lexicon of the labelled documents that are not held out."""
-    labels = labels.where(~is_held_out()).select("doc_id", "toxic")
-    return learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+def learned_from(docs: DataFrame, labels: DataFrame, most_rows: int = LABELLED_ROWS) -> Lexicon:
+    """The lexicon of the labelled documents that are not held out: all of them,
+    or about ``most_rows`` where there are more."""
+    labels = labels.where(~is_held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    share = most_rows / max(labels.count(), 1)
+    chosen = broadcast_if_small(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share))
+    return learn_lexicon(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = TOXIC_SCORE) -> DataFrame:
