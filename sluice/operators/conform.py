@@ -13,6 +13,7 @@ scale. Two forms exist:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.names import fold_name_or_null, fold_names
+from ..functions.text import timestamp_text
 
 # Oracle source types with their own target type; every other type is text.
 ORACLE_TYPES = {"NUMBER": "number", "VARCHAR": "varchar", "DATE": "datetime"}
@@ -230,12 +232,15 @@ def rename(df: DataFrame, plan: list[ColumnPlan]) -> DataFrame:
 
 
 def cast(df: DataFrame, plan: list[ColumnPlan], renamed: bool = True) -> DataFrame:
-    """One projection of casts; columns not in the plan (lineage, raw) pass."""
+    """One projection of casts; columns not in the plan (lineage, raw) pass.
+    Timestamps become text as in the raw copy, with no or six fraction digits."""
     by_name = {(p.name if renamed else p.source): p for p in plan}
     cols = []
-    for c in df.columns:
-        p = by_name.get(c)
-        cols.append(F.col(f"`{c}`").cast(p.data_type).alias(p.name) if p else F.col(f"`{c}`"))
+    for f in df.schema.fields:
+        p, value = by_name.get(f.name), F.col(f"`{f.name}`")
+        if p and isinstance(p.data_type, T.StringType) and isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            value = timestamp_text(value)
+        cols.append(value.cast(p.data_type).alias(p.name) if p else value)
     return df.select(*cols)
 
 
@@ -250,9 +255,10 @@ def conform_sqlserver(df: DataFrame) -> DataFrame:
     return cast(df, sqlserver_plan(describe_sqlserver(df.schema)), renamed=False)
 
 
-def conform_oracle(df: DataFrame) -> DataFrame:
-    """Fold names and conform types of a DataFrame read from Oracle."""
-    plan = oracle_plan(describe_oracle(df.schema))
+def conform_oracle(df: DataFrame, declared: list[Description] | None = None) -> DataFrame:
+    """Fold names and conform types of a DataFrame read from Oracle, by the
+    types the source declares or, without them, by those Spark read."""
+    plan = oracle_plan(declared or describe_oracle(df.schema))
     return cast(rename(df, plan), plan)
 
 
@@ -260,15 +266,19 @@ def conform_text(df: DataFrame) -> DataFrame:
     return cast(df, text_plan([Description(c, "TEXT") for c in df.columns]), renamed=False)
 
 
-def apply_mapper(df: DataFrame, mapper) -> DataFrame:
-    """Conform ``df`` with a user mapper, ``Callable[[StructField],
-    StructField]``: each column is renamed and cast to what the mapper
-    returns for its field, all in one projection."""
+def mapper_plan(schema: T.StructType, mapper: Callable[[T.StructField], T.StructField]) -> list[ColumnPlan]:
+    """Renames and casts to what a user's mapper returns for each field."""
     plan = []
-    for f in df.schema.fields:
+    for f in schema.fields:
         mapped = mapper(f)
         plan.append(ColumnPlan(f.name, mapped.name, mapped.dataType))
     names = [p.name.lower() for p in plan]
     if len(set(names)) != len(names):
         raise ValueError(f"mapped column names collide: {[p.name for p in plan]}")
+    return plan
+
+
+def apply_mapper(df: DataFrame, mapper: Callable[[T.StructField], T.StructField]) -> DataFrame:
+    """Conform ``df`` with a user's mapper, all in one projection."""
+    plan = mapper_plan(df.schema, mapper)
     return cast(rename(df, plan), plan)

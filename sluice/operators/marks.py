@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,17 @@ def marks_from_table(target: DataFrame, cursor: str, keys: tuple[str, ...] = ())
     return target.agg(F.max(cursor).alias("mark_value"))
 
 
+def query_mark(spark: SparkSession, table: str, query: str) -> Any:
+    """The mark a user's query takes from the table a load appends to, where
+    ``{target}`` stands for the table. It is null for an empty table and for one
+    that does not exist yet, so a first run loads everything. The value is
+    fetched at once: writes that follow cannot move it."""
+    if not spark.catalog.tableExists(table):
+        return None
+    row = spark.sql(query.replace("{target}", table)).first()
+    return None if row is None else row[0]
+
+
 def typed_literal(value: Any, data_type: T.DataType) -> Column:
     """A literal of the column's own type, so comparisons fold to constants
     that reach the scan (a naive datetime must not pick up a time zone)."""

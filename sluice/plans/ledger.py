@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.conform import Description, oracle_plan
 from ..operators.joins import broadcast_if_small
 from ..operators.lineage import DEFAULT_PREFIX
 from ..operators.lineage import RunInfo
@@ -22,6 +23,7 @@ from ..operators.marks import (
     incremental_scan as _incremental_scan,
     keyed_increment,
     marks_from_table,
+    query_mark,
     slice_marks,
     typed_literal,
 )
@@ -85,6 +87,36 @@ def gl_postings_incremental_load(spark: SparkSession, source_dir: str) -> DataFr
     return spark.table(result.snapshot)
 
 
+# Looks back far enough to meet rows that became visible late
+LOOKBACK_MARK = "SELECT max(updated_at) - INTERVAL 45 DAYS FROM {target}"
+
+
+def lookback_load(spark: SparkSession, rows: DataFrame, database: str, run: RunInfo, mark_query: str = LOOKBACK_MARK) -> LoadResult:
+    """Load the postings above a mark that looks back, so that late rows come
+    too, without those history already holds.
+
+    Copies of a row share posting_id, inserted_at and the cursor, so only the
+    part of history above the mark is read to tell what is new."""
+    history = qualified(database, TARGET)
+    mark = query_mark(spark, history, mark_query)
+    new = _incremental_scan(rows, CURSOR, mark)
+    if spark.catalog.tableExists(history):
+        known = _incremental_scan(spark.table(history), CURSOR, mark).select("posting_id", "inserted_at")
+        new = new.join(known, ["posting_id", "inserted_at"], "left_anti").select(*rows.columns)
+    return run_ingest(spark, new, database, TARGET, run, source_name="postings")
+
+
+def conformed_load(spark: SparkSession, source: DataFrame, declared: list[Description], job_name: str) -> DataFrame:
+    """Full load of a ledger under its database's own column names: names are
+    folded, types follow those the database declares, and each row keeps a raw
+    copy. The snapshot carries the table's plain name."""
+    db = new_database(spark, TARGET)
+    result = run_ingest(
+        spark, source, db, TARGET, job_run(job_name), oracle_plan(declared), raw=True, history=False, source_name="postings", postfix=""
+    )
+    return spark.table(result.snapshot)
+
+
 def full_load(spark: SparkSession, source_dir: str, job_name: str, raw: bool = False) -> LoadResult:
     """Every posting into a fresh snapshot; history is not written."""
     db = new_database(spark, TARGET)

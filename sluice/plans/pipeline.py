@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.compare import multiset_diff
-from ..operators.conform import ColumnPlan, cast, rename
+from ..operators.conform import ColumnPlan, cast, mapper_plan, rename
 from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage, add_raw, lineage_names
 from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_history, replace_snapshot, stage, staged_files
 from ..workspace import qualified
@@ -53,12 +54,18 @@ class RunReport:
 @dataclass
 class LoadResult:
     report: RunReport
-    staged: Staged
+    staged: Staged | None = None
     history: str | None = None
     snapshot: str | None = None
     manifest: DataFrame | None = field(default=None, repr=False)
 
 
+def record_report(spark: SparkSession, report: RunReport, run: RunInfo | None, database: str, target: str) -> None:
+    """Add a run's report to ``<target>__reports``."""
+    run_id = run.run_id if run is not None else "run"
+    append_history(spark, report.frame(spark).withColumn("run_id", F.lit(run_id)), qualified(database, f"{target}__reports"))
+
+
 def prepare(
     source: DataFrame,
     run: RunInfo | None = None,
@@ -89,7 +96,7 @@ class StagedLoad:
     columns: list[str]
     start: dt.datetime
 
-    def publish(self, history: bool = True, snapshot: bool = True) -> LoadResult:
+    def publish(self, history: bool = True, snapshot: bool = True, postfix: str = SNAPSHOT_POSTFIX) -> LoadResult:
         """Append the staged rows to history and make them the snapshot, then
         record the run: its staged-file manifest goes to
         ``<target>__manifests`` and its report to ``<target>__reports``.
@@ -100,24 +107,22 @@ class StagedLoad:
         """
         if not (history or snapshot):
             raise ValueError("publish to history, snapshot or both")
+        if history and snapshot and not postfix:
+            raise ValueError("history and snapshot need different names")
         history_name = qualified(self.database, self.target) if history else None
         if history_name:
             append_history(self.spark, self.staged.frame(self.spark), history_name)
-        view = replace_snapshot(self.spark, self.staged, self.database, self.target) if snapshot else None
+        view = replace_snapshot(self.spark, self.staged, self.database, self.target, postfix) if snapshot else None
         run_id = self.run.run_id if self.run is not None else "run"
         manifests = qualified(self.database, f"{self.target}__manifests")
         append_history(
             self.spark, staged_files(self.spark, self.staged.table).withColumn("run_id", F.lit(run_id)), manifests
         )
         manifest = self.spark.table(manifests).where(F.col("run_id") == run_id).drop("run_id")
-        files = len(self.spark.table(self.staged.table).inputFiles())
+        files = manifest.count()
         sink = "+".join(s for s, on in (("history", history), ("snapshot", snapshot)) if on)
         report = RunReport(self.source_name, sink, self.start, _now(), self.columns, self.staged.rows, files)
-        append_history(
-            self.spark,
-            report.frame(self.spark).withColumn("run_id", F.lit(run_id)),
-            qualified(self.database, f"{self.target}__reports"),
-        )
+        record_report(self.spark, report, self.run, self.database, self.target)
         return LoadResult(report, self.staged, history_name, view, manifest)
 
 
@@ -152,14 +157,33 @@ def run_ingest(
     snapshot: bool = True,
     source_name: str = "source",
     prefix: str = DEFAULT_PREFIX,
+    mapper: Callable[[T.StructField], T.StructField] | None = None,
+    sink: Callable[[DataFrame], DataFrame] | None = None,
+    postfix: str = SNAPSHOT_POSTFIX,
 ) -> LoadResult:
     """Run one load end to end and return its report.
 
     ``source`` must already be bounded by pinned marks (see
-    :mod:`sluice.operators.marks`); it is read exactly once.
+    :mod:`sluice.operators.marks`); it is read exactly once. Columns are
+    conformed by ``plan`` or by a user's ``mapper``, which returns the wanted
+    field for each source field. Rows go to history and snapshot tables, or
+    to ``sink`` alone: a function that writes them and returns the manifest of
+    its files (see :func:`sluice.sinks.csv.csv_folder`).
     """
-    staged = stage_load(spark, source, database, target, run, plan, raw, source_name, prefix)
-    return staged.publish(history=history, snapshot=snapshot)
+    if mapper is not None:
+        if plan:
+            raise ValueError("give a plan or a mapper, not both")
+        plan = mapper_plan(source.schema, mapper)
+    if sink is None:
+        staged = stage_load(spark, source, database, target, run, plan, raw, source_name, prefix)
+        return staged.publish(history=history, snapshot=snapshot, postfix=postfix)
+    start = run.load_time if run is not None else _now()
+    rows = prepare(source, run, plan, raw, prefix)
+    manifest = sink(rows)
+    sent = manifest.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("files")).first()
+    report = RunReport(source_name, "files", start, _now(), rows.columns, sent["rows"], sent["files"])
+    record_report(spark, report, run, database, target)
+    return LoadResult(report, manifest=manifest)
 
 
 

@@ -19,6 +19,7 @@ it holds a comma, a quote, CR or LF, and null written like ''.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,6 +201,17 @@ def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
     return file_manifest(listing, read_csv_text(spark, path))
 
 
+def csv_folder(path: str) -> Callable[[DataFrame], DataFrame]:
+    """A sink for load jobs that writes headed CSV files into the new folder
+    ``path`` and returns their manifest."""
+
+    def write(rows: DataFrame) -> DataFrame:
+        write_csv(rows, path)
+        return csv_manifest(rows.sparkSession, path)
+
+    return write
+
+
 def files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str] | str]:
     """The files of ``path`` in groups with the same header line; ``path`` itself
     when all agree. Only header lines, and file names where they differ, reach the driver."""

@@ -81,14 +81,15 @@ def append_history(spark: SparkSession, df: DataFrame, table: str) -> None:
     aligned.write.mode("append").format("parquet").saveAsTable(table)
 
 
-def replace_snapshot(spark: SparkSession, staged: Staged, database: str, target: str) -> str:
-    """Make ``staged`` the snapshot of ``target`` and return the view name.
+def replace_snapshot(spark: SparkSession, staged: Staged, database: str, target: str, postfix: str = SNAPSHOT_POSTFIX) -> str:
+    """Make ``staged`` the snapshot of ``target`` and return the view name,
+    which is the target's with ``postfix`` (it may be empty).
 
     The view switch is the only change readers see; the version it replaces
     stays readable for queries still running on it. Versions are removed
     only on request, with :func:`prune_versions`.
     """
-    view = qualified(database, target + SNAPSHOT_POSTFIX)
+    view = qualified(database, target + postfix)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {staged.table}")
     return view
 
@@ -140,12 +141,16 @@ def list_files(spark: SparkSession, paths: list[str] | str, glob: str | None = N
 
 
 def staged_files(spark: SparkSession, table: str) -> DataFrame:
-    """The file manifest of a written table."""
+    """The file manifest of a written table. Executors report the files they
+    read; only a table without rows, which has one file at most, is listed."""
     df = spark.table(table)
-    files = sorted(df.inputFiles())
-    if not files:
-        return number_files(spark.createDataFrame([], "path string, size_bytes bigint, rows bigint"))
-    return file_manifest(list_files(spark, files), df)
+    if df.isEmpty():
+        files = df.inputFiles()
+        if not files:
+            return number_files(spark.createDataFrame([], "path string, size_bytes bigint, rows bigint"))
+        return file_manifest(list_files(spark, files), df)
+    file = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes")]
+    return number_files(df.select(*file).groupBy("path", "size_bytes").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def number_files(per_file: DataFrame) -> DataFrame:
