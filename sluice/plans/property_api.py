@@ -3,7 +3,12 @@ envelopes into raw records, quarantining failures, and typed views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from decimal import Decimal
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources import envelope as env
@@ -87,23 +92,70 @@ def building_records_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def latest_building_record(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The most recently fetched raw record of each building (ties: greatest
-    response_id, then element_no). Partial aggregation keeps one candidate
-    per building and task before the shuffle."""
-    e = building_elements(responses(spark, source_dir))
+def identified_buildings(resp: DataFrame) -> DataFrame:
+    """Raw building records that carry an integer BuildingId."""
+    e = building_elements(resp)
     bid = F.variant_get(F.col("element"), "$.BuildingId", "variant")
-    keyed = e.where(F.schema_of_variant(bid) == "BIGINT").select(
+    return e.where(F.schema_of_variant(bid) == "BIGINT").select(
         F.variant_get(F.col("element"), "$.BuildingId", "bigint").alias("building_id"),
         "fetched_at",
         "response_id",
         F.col("element_no").cast("int").alias("element_no"),
         env.element_text(F.col("element")).alias("raw"),
     )
+
+
+def latest_building_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recently fetched raw record of each building (ties: greatest
+    response_id, then element_no). Partial aggregation keeps one candidate
+    per building and task before the shuffle."""
+    keyed = identified_buildings(responses(spark, source_dir))
     latest = keyed.groupBy("building_id").agg(F.max(F.struct("fetched_at", "response_id", "element_no", "raw")).alias("r"))
     return latest.select("building_id", "r.response_id", "r.element_no", "r.fetched_at", "r.raw")
 
 
+def comparable(value: Any) -> Any:
+    """A parsed JSON value such that equal means the same JSON: Python would
+    hold true equal to 1."""
+    if isinstance(value, dict):
+        return {k: comparable(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [comparable(v) for v in value]
+    return ("boolean", value) if isinstance(value, bool) else value
+
+
+def differing_keys(old: str, new: str) -> list[str]:
+    """Top-level keys on which two JSON objects differ; a missing key is null."""
+    a, b = (comparable(json.loads(text, parse_float=Decimal)) for text in (old, new))
+    return [k for k in sorted(a.keys() | b.keys()) if a.get(k) != b.get(k)]
+
+
+def building_changes(resp: DataFrame) -> DataFrame:
+    """What changed in each building's record from one delivery to the next.
+
+    Records with the text of the one before are left out before Python
+    compares the others by value, a batch at a time."""
+
+    @F.pandas_udf("array<string>")
+    def changed(old: pd.Series, new: pd.Series) -> pd.Series:
+        return pd.Series([differing_keys(a, b) for a, b in zip(old, new)], dtype=object)
+
+    def value(text: str):
+        entries = F.try_parse_json(F.col(text)).cast("map<string,variant>")
+        return F.nullif(F.to_json(F.try_element_at(entries, F.col("key"))), F.lit("null"))
+
+    in_order = Window.partitionBy("building_id").orderBy("fetched_at", "response_id", "element_no")
+    pairs = identified_buildings(resp).withColumn("before", F.lag("raw").over(in_order)).where("before <> raw")
+    return pairs.withColumn("key", F.explode(changed("before", "raw"))).select(
+        "building_id", "response_id", "element_no", "fetched_at", "key", value("before").alias("old_value"), value("raw").alias("new_value")
+    )
+
+
+def building_record_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key by key, what each delivery changed in a building's record."""
+    return building_changes(responses(spark, source_dir))
+
+
 def api_record_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Responses whose stated record total differs from the records delivered."""
     d = env.decode(responses(spark, source_dir)).where(F.col("__env").isNotNull() & ~F.col("__failed"))

@@ -108,7 +108,7 @@ def file_totals(summaries: DataFrame) -> DataFrame:
     )
 
 
-def records(chunks: DataFrame) -> DataFrame:
+def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
     """Every record of every export: export_id, record_no (0 = header) and
     fields (array of strings).
 
@@ -116,8 +116,13 @@ def records(chunks: DataFrame) -> DataFrame:
     records come from splitting each chunk where it lies; the pieces that
     continue across a chunk boundary (at most the first and the last of a
     chunk) are cut out with anchored patterns that read one record each,
-    shuffled by record and joined in chunk order."""
+    shuffled by record and joined in chunk order.
+
+    With ``headers_only`` just record 0 of each export is returned, and only the
+    chunks that hold a part of it are split."""
     summaries = materialize(chunk_summaries(chunks), "chunk_summaries")
+    if headers_only:
+        summaries = summaries.where("records_before = 0")
     s = broadcast_if_small(
         summaries.select("export_id", "seq", "inside_quotes", "records_before", "ends", "at_boundary", "ends_on_boundary")
     )
@@ -163,7 +168,8 @@ def records(chunks: DataFrame) -> DataFrame:
         .select("export_id", "record_no", F.array_join(F.col("parts.piece"), "").alias("text"))
     )
     utf8 = F.decode(F.encode(F.col("text"), "ISO-8859-1"), "UTF-8")
-    return whole.unionByName(partial).select(
+    found = whole.unionByName(partial)
+    return (found.where("record_no = 0") if headers_only else found).select(
         "export_id", F.col("record_no").cast("bigint").alias("record_no"), split_fields(strip_line_end(utf8)).alias("fields")
     )
 
