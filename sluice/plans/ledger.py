@@ -31,7 +31,7 @@ from ..operators.ranges import lookup_steps
 from ..sinks.tables import append_history
 from ..sources.tables import pin, read_table
 from ..workspace import new_database, qualified
-from .pipeline import LoadResult, StagedLoad, run_ingest, stage_load
+from .pipeline import LoadResult, StagedLoad, finish_publish, run_ingest, stage_load
 from .runs import job_run
 
 TARGET = "gl_postings"
@@ -67,7 +67,9 @@ def stage_history_increment(spark: SparkSession, source_dir: str, database: str,
     """Stage the postings above the marks held by history; nothing is
     published until :meth:`StagedLoad.publish`. A run that stops here leaves
     history and the snapshot as they were, and a rerun starts over: its
-    marks come from the same unchanged history."""
+    marks come from the same unchanged history. One that stopped while
+    publishing is completed first."""
+    finish_publish(spark, database, TARGET)
     marks = history_marks(spark, qualified(database, TARGET), database, run.run_id)
     rows = keyed_increment(postings(spark, source_dir), marks, SLICE, CURSOR, slice_col=SLICE)
     return stage_load(spark, rows, database, TARGET, run, source_name="postings")

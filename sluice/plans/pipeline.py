@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..operators.compare import multiset_diff
 from ..operators.conform import ColumnPlan, cast, mapper_plan, rename
 from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage, add_raw, lineage_names
-from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_history, replace_snapshot, stage, staged_files
+from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_history, replace_snapshot, stage, staged_files, staged_version
 from ..workspace import qualified
 
 
@@ -34,6 +34,10 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+# The view that names a run's staged rows while they are being published
+PUBLISHING_POSTFIX = "__publishing"
+
+
 @dataclass(frozen=True)
 class RunReport:
     source: str
@@ -102,17 +106,23 @@ class StagedLoad:
         ``<target>__manifests`` and its report to ``<target>__reports``.
 
         History is written first: if the run stops between the two, the
-        snapshot still shows the previous load and history holds this run's
-        rows under its own run id, which a rerun's report makes visible.
+        snapshot still shows the previous load. A view, ``<target>__publishing``,
+        names the staged rows until both are done, so that
+        :func:`finish_publish` can complete the run.
         """
         if not (history or snapshot):
             raise ValueError("publish to history, snapshot or both")
         if history and snapshot and not postfix:
             raise ValueError("history and snapshot need different names")
         history_name = qualified(self.database, self.target) if history else None
+        underway = qualified(self.database, self.target + PUBLISHING_POSTFIX)
+        if history and snapshot:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {underway} AS SELECT * FROM {self.staged.table}")
         if history_name:
             append_history(self.spark, self.staged.frame(self.spark), history_name)
         view = replace_snapshot(self.spark, self.staged, self.database, self.target, postfix) if snapshot else None
+        if history and snapshot:
+            self.spark.sql(f"DROP VIEW {underway}")
         run_id = self.run.run_id if self.run is not None else "run"
         manifests = qualified(self.database, f"{self.target}__manifests")
         append_history(
@@ -126,6 +136,25 @@ class StagedLoad:
         return LoadResult(report, self.staged, history_name, view, manifest)
 
 
+def finish_publish(spark: SparkSession, database: str, target: str, prefix: str = DEFAULT_PREFIX, postfix: str = SNAPSHOT_POSTFIX) -> str | None:
+    """Complete a publish that stopped midway and return the snapshot; None when there is none.
+
+    Call it before a run takes new marks from history: rows that already reached
+    history count as loaded, so a rerun would not select them again and they
+    would never be in a snapshot. Rows are appended only if history lacks the run."""
+    underway = qualified(database, target + PUBLISHING_POSTFIX)
+    if not spark.catalog.tableExists(underway):
+        return None
+    staged = Staged(staged_version(spark, underway), spark.table(underway).count())
+    history, run_id = qualified(database, target), f"{prefix}run_id"
+    first = spark.table(underway).select(run_id).first() if run_id in spark.table(underway).columns else None
+    if first is not None and (not spark.catalog.tableExists(history) or spark.table(history).where(F.col(run_id) == first[0]).isEmpty()):
+        append_history(spark, staged.frame(spark), history)
+    view = replace_snapshot(spark, staged, database, target, postfix)
+    spark.sql(f"DROP VIEW {underway}")
+    return view
+
+
 def stage_load(
     spark: SparkSession,
     source: DataFrame,

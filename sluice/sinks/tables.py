@@ -96,7 +96,11 @@ def replace_snapshot(spark: SparkSession, staged: Staged, database: str, target:
 
 def snapshot_version(spark: SparkSession, database: str, target: str) -> str | None:
     """The staged table the snapshot view of ``target`` reads, if any."""
-    view = qualified(database, target + SNAPSHOT_POSTFIX)
+    return staged_version(spark, qualified(database, target + SNAPSHOT_POSTFIX))
+
+
+def staged_version(spark: SparkSession, view: str) -> str | None:
+    """The staged table a view over one reads."""
     if not spark.catalog.tableExists(view):
         return None
     for r in spark.sql(f"DESCRIBE TABLE EXTENDED {view}").collect():

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import types as T
 
 from sluice.operators.conform import Description, conform_oracle
+from sluice.operators.lineage import RunInfo
 from sluice.operators.marks import query_mark
-from sluice.plans import planning, property_api, work_orders
+from sluice.plans import pipeline, planning, property_api, work_orders
 from sluice.plans.pipeline import run_ingest
 from sluice.sinks.csv import csv_folder
 from sluice.workspace import new_database, new_folder, qualified
@@ -84,3 +85,18 @@ def test_mark_of_a_missing_table_is_null(spark):
     assert query_mark(spark, qualified(db, "none"), "SELECT max(x) FROM {target}") is None
     spark.range(5).write.saveAsTable(qualified(db, "some"))
     assert query_mark(spark, qualified(db, "some"), "SELECT max(id) - 1 FROM {target}") == 3
+
+
+@pytest.mark.parametrize("stops_at", ["append_history", "replace_snapshot"])
+def test_a_stopped_publish_is_finished_once(spark, monkeypatch, stops_at):
+    db = new_database(spark, "stopped")
+    run_ingest(spark, spark.range(3), db, "t", RunInfo("prod", "first", "job"))
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, stops_at, lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_ingest(spark, spark.range(3, 5), db, "t", RunInfo("prod", "second", "job"))
+    assert spark.table(qualified(db, "t__snapshot")).count() == 3
+    view = pipeline.finish_publish(spark, db, "t")
+    assert sorted(r.id for r in spark.table(view).collect()) == [3, 4]
+    assert sorted(r.id for r in spark.table(qualified(db, "t")).collect()) == [0, 1, 2, 3, 4]
+    assert pipeline.finish_publish(spark, db, "t") is None
