@@ -26,15 +26,16 @@ from .cuckoo import CuckooFilter, as_numbers
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-FILTER_SHARDS = 64
+LEAST_SHARDS = 64
+LINES_PER_SHARD = 1_000_000  # repeated lines a filter shard is planned for, as one task builds it
 # Filters are sent to the tasks in groups of so many bytes; each group screens the lines of its shards.
 FILTER_BYTES = 64_000_000
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _shard(key: str = "key"):
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_SHARDS)).cast("int")
+def _shard(shards: int):
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
 
 
 def line_references(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -75,6 +76,7 @@ class LineIndex:
     filters: DataFrame
     min_docs: int = MIN_DOCS
     min_chars: int = MIN_CHARS
+    shards: int = LEAST_SHARDS
 
     @classmethod
     def of(cls, docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> LineIndex:
@@ -82,11 +84,12 @@ class LineIndex:
         counts = materialize(_counted(references), "line_counts")
         no_filters = docs.sparkSession.createDataFrame([], "shard int, layer int, marks binary")
         repeated = counts.where(F.col("n_docs") >= min_docs).select("key", F.lit(True).alias("repeated"))
-        return cls(references, counts, cls._refiltered(no_filters, repeated), min_docs, min_chars)
+        shards = max(LEAST_SHARDS, -(-repeated.count() // LINES_PER_SHARD))
+        return cls(references, counts, cls._refiltered(no_filters, repeated, shards), min_docs, min_chars, shards)
 
     @staticmethod
-    def _refiltered(filters: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = changes.withColumn("shard", _shard())
+    def _refiltered(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
+        changes = changes.withColumn("shard", _shard(shards))
         new = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(_updated_filter, "shard int, layer int, marks binary")
         return materialize(new, "line_filters")
 
@@ -114,12 +117,12 @@ class LineIndex:
 
         flipped = is_repeated(self.counts, "was").join(is_repeated(fresh, "is"), "key", "full").where("was IS NULL OR is IS NULL")
         flipped = flipped.select("key", F.col("is").isNotNull().alias("repeated"))
-        return LineIndex(references, counts, self._refiltered(self.filters, flipped), self.min_docs, self.min_chars)
+        return LineIndex(references, counts, self._refiltered(self.filters, flipped, self.shards), self.min_docs, self.min_chars, self.shards)
 
     def _screened(self, references: DataFrame) -> DataFrame:
         """The references whose line may be repeated, by the filters."""
         context, parts = references.sparkSession.sparkContext, []
-        references = references.withColumn("shard", _shard())
+        references = references.withColumn("shard", _shard(self.shards))
 
         def part(filters: dict[int, list[bytes]]) -> DataFrame:
             sent = context.broadcast(filters)
@@ -149,12 +152,15 @@ class LineIndex:
             out = out.union(p)
         return out
 
-    def cleaned(self, docs: DataFrame) -> DataFrame:
+    def cleaned(self, docs: DataFrame, indexed: bool = False) -> DataFrame:
         """``row`` (the columns of ``docs``), ``n_lines``, ``n_dropped`` and ``kept_text``: a line that
         ``min_docs`` documents of the index hold stays only in the one with the largest id,
-        as often as it stands there. A null text is one empty line."""
+        as often as it stands there. A null text is one empty line.
+
+        With ``indexed``, ``docs`` are documents of the index in their indexed texts; their lines
+        are then taken from its references instead of being extracted again."""
         repeated = self.counts.where(F.col("n_docs") >= self.min_docs).select("key", "last_doc")
-        found = self._screened(line_references(docs, self.min_chars))
+        found = self._screened(self.references if indexed else line_references(docs, self.min_chars))
         lost = found.join(repeated, "key").where("doc_id <> last_doc").groupBy("doc_id").agg(F.collect_list("key").alias("lost"))
         rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id").join(lost, "doc_id", "left")
         rows = rows.select("row", F.coalesce("row.text", F.lit("")).cast("binary").alias("text"), "lost")
@@ -182,5 +188,5 @@ def _without_lost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def document_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that at least three documents share, removed from all but one."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    cleaned = LineIndex.of(docs).cleaned(docs)
+    cleaned = LineIndex.of(docs).cleaned(docs, indexed=True)
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
