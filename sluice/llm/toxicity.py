@@ -32,6 +32,9 @@ LARGEST_LEXICON = 20_000
 LABELLED_ROWS = 200_000
 # The two numbers of the score curve are fitted on about so many labelled rows
 CURVE_ROWS = 20_000
+# What a task holds at a time: texts, and word starts not yet handed on
+TEXTS_AT_ONCE = 500
+STARTS_AT_ONCE = 200_000
 # Harmless phrases that hold a word the lexicon may know
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "pathetic fallacy")
 # Cyrillic and Greek letters that look like Latin ones
@@ -66,12 +69,26 @@ def _starts(word: str) -> set[str]:
     return {padded[: n + 1] for n in STARTS if n < len(padded)}
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at most TEXTS_AT_ONCE."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word starts of labelled texts: in toxic ones with the word before, in
     others the number of texts."""
-    for batch in batches:
-        clean, toxic = Counter(), Counter()
-        for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+    clean, toxic = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        starts = [s for s, _ in toxic] + list(clean)
+        before = pa.array([b for _, b in toxic] + [None] * len(clean), pa.int64())
+        n = pa.array([*toxic.values(), *clean.values()], pa.float64())
+        return pa.RecordBatch.from_arrays([pa.array(starts, pa.string()), before, n], ["start", "before", "n"])
+
+    for part in _parts(batches):
+        for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
             words = fold(text or "").split()
             if label:
                 pairs = {(s, hash_of(before)) for before, w in zip(["", *words], words) for s in _starts(w)}
@@ -80,9 +97,11 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     toxic[pair] += 1 / often[pair[0]]
             else:
                 clean.update({s for w in set(words) for s in _starts(w)})
-        starts = [s for s, _ in toxic] + list(clean)
-        before = pa.array([b for _, b in toxic] + [None] * len(clean), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.string()), before, pa.array([*toxic.values(), *clean.values()], pa.float64())], ["start", "before", "n"])
+            if len(clean) + len(toxic) > STARTS_AT_ONCE:
+                yield counted()
+                clean.clear()
+                toxic.clear()
+    yield counted()
 
 
 def hash_of(word: str) -> int:
@@ -181,7 +200,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
 
     def density(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(_densities(lexicon, batch["text"], automaton)), batch["toxic"].cast(pa.int32())], ["density", "toxic"])
 
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * CURVE_ROWS / (n_toxic + n_clean))
@@ -194,14 +213,16 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     """``row`` (the columns of ``docs``) and ``score`` from 0 to 1. Nothing but the whole
     text enters a score; null and empty texts get the lowest one."""
     sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most LARGEST_LEXICON entries
+    place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = sent.value.automaton()
-        for batch in batches:
-            scores = sent.value.scores(_densities(sent.value, batch["text"], automaton))
+        for batch in _parts(batches):
+            texts = batch["row"].field(place)
+            scores = sent.value.scores(_densities(sent.value, texts, automaton))
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], ["row", "score"])
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.mapInArrow(run, f"row {docs.schema.simpleString()}, score double")
 
 
