@@ -6,7 +6,7 @@ through it word by word; runs of words that no item holds are skipped."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -49,6 +49,10 @@ def _automata(items: DataFrame, window: int, block_words: int) -> Iterator[Broad
         yield context.broadcast(SuffixAutomaton(block, window))
 
 
+def _texts(batch: pa.RecordBatch, place: int) -> list[bytes | None]:
+    return batch["row"].field(place).cast(pa.binary()).to_pylist()
+
+
 def _merged(spans: list[list[int]]) -> list[list[int]]:
     out: list[list[int]] = []
     for start, end in sorted(spans):
@@ -59,11 +63,13 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _matched(automaton: Broadcast, item_type: pa.DataType):
+def _matched(automaton: Broadcast, item_type: pa.DataType, place: int):
+    """Adds the matches of one automaton; texts are field ``place`` of ``row``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a: SuffixAutomaton = automaton.value
         for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            words = [words_of(t) for t in batch["text"].to_pylist()]
+            words = [words_of(t) for t in _texts(batch, place)]
             counts = np.fromiter(map(len, words), np.int64, len(words))
             starts = np.concatenate([[0], np.cumsum(counts)])
             get = a.vocabulary.get
@@ -81,38 +87,50 @@ def _matched(automaton: Broadcast, item_type: pa.DataType):
             span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["row"], batch["text"], pa.array(counts),
+                    batch["row"], pa.array(counts),
                     pa.array([[{"start": s, "end": e} for s, e in _merged(x)] for x in spans], span_type),
                     pa.array([sorted(x - {None}) for x in found], pa.list_(item_type)),
                 ],
-                ["row", "text", "n_words", "spans", "items"],
+                ["row", "n_words", "spans", "items"],
             )
 
     return run
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+def find_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = WINDOW_WORDS,
+    block_words: int = BLOCK_WORDS,
+    finish: tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], str] | None = None,
+) -> DataFrame:
     """``row`` (the columns of ``docs``), ``n_words``, ``spans`` (ranges of words that
     lie in an occurrence of a test item's window) and ``items`` (the ids found).
 
     ``docs`` needs ``text``; ``items`` needs ``item_id`` and ``text``. A window is ``window``
     consecutive words of an item, or a shorter item whole. Null and empty texts
     have no words and match nothing; an item without id marks passages but is
-    not listed. Without items nothing is found."""
+    not listed. Without items nothing is found. ``finish`` is a function over the resulting
+    batches and its schema; it runs in the same Python process as the last search."""
     held = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
     tests = items.select(F.col("item_id").alias("item"), F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
     item_type = tests.schema["item"].dataType.simpleString()
     arrow_type = tests.select("item").limit(0).toArrow().schema.field("item").type
+    place = docs.columns.index("text")
     rows = docs.select(
-        held.alias("row"), F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"), no_spans.alias("spans"),
+        held.alias("row"), F.lit(0).cast("long").alias("n_words"), no_spans.alias("spans"),
         F.array().cast(f"array<{item_type}>").alias("items"),
     )
-    schema = f"row {held_type(docs)}, text binary, n_words long, spans array<struct<start:int,end:int>>, items array<{item_type}>"
+    schema = f"row {held_type(docs)}, n_words long, spans array<struct<start:int,end:int>>, items array<{item_type}>"
     passes = list(_automata(tests, window, block_words)) or [docs.sparkSession.sparkContext.broadcast(SuffixAutomaton([], window))]
-    for automaton in passes:
-        rows = rows.mapInArrow(_matched(automaton, arrow_type), schema)
-    return rows.drop("text")
+    *searches, last = [_matched(automaton, arrow_type, place) for automaton in passes]
+    for search in searches:
+        rows = rows.mapInArrow(search, schema)
+    if finish is None:
+        return rows.mapInArrow(last, schema)
+    then, schema = finish
+    return rows.mapInArrow(lambda batches: then(last(batches)), schema)
 
 
 def held_type(docs: DataFrame) -> str:
@@ -120,32 +138,39 @@ def held_type(docs: DataFrame) -> str:
     return docs.schema.simpleString()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without their matched words; what stands around a cut meets there."""
-    for batch in batches:
-        out = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            if spans:
+def _cut(place: int, max_coverage: float):
+    """Rows that passages cover by at most ``max_coverage``, with ``text``: what is left
+    without the matched words, null where nothing was cut. What stands around a cut meets there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, out = [], []
+            for text, n_words, spans in zip(_texts(batch, place), batch["n_words"].to_pylist(), batch["spans"].to_pylist()):
+                kept.append(sum(s["end"] - s["start"] for s in spans) <= n_words * max_coverage)
+                if not spans or not kept[-1]:
+                    out.append(None)
+                    continue
                 places = [m.span() for m in WORD.finditer(text.lower())]
-                kept, at = [], 0
+                parts, at = [], 0
                 for s in spans:
-                    kept.append(text[at : places[s["start"]][0]])
+                    parts.append(text[at : places[s["start"]][0]])
                     at = places[s["end"] - 1][1]
-                text = b"".join([*kept, text[at:]])
-            out.append(text)
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out, pa.binary())], ["row", "text"])
+                out.append(b"".join([*parts, text[at:]]))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out, pa.binary())], ["row", "text"]).filter(pa.array(kept, pa.bool_()))
+
+    return run
 
 
 def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """``docs`` without test passages: documents that test items cover by more
     than ``max_coverage`` go, other passages are cut out of their texts. Documents without a
     passage stay as they are. A column ``n_chars`` follows the cut text."""
-    found = find_passages(docs, items, window)
-    hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    kept = found.where(hit <= F.col("n_words") * max_coverage).select("row", F.col("row.text").cast("binary").alias("text"), "spans")
-    cut = kept.mapInArrow(_cut, f"row {held_type(docs)}, text binary")
+    finish = _cut(docs.columns.index("text"), max_coverage), f"row {held_type(docs)}, text binary"
+    cut = find_passages(docs, items, window, finish=finish)
     text = F.col("text").cast("string")
-    changed = {"text": text} | ({"n_chars": F.when(text.eqNullSafe(F.col("row.text")), F.col("row.n_chars")).otherwise(F.char_length(text))} if "n_chars" in docs.columns else {})
+    changed = {"text": F.coalesce(text, "row.text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(text.isNull(), F.col("row.n_chars")).otherwise(F.char_length(text))
     return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
