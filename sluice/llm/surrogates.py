@@ -40,8 +40,9 @@ ENTITY = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))"
     rf"|(?P<name>\b(?:{_TITLE})\.? (?P<full>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?))"
 )
-# which texts can hold an entity at all: one cheap look before the full pattern
-MAY_HOLD = re.compile(rf"@|\d{{3}}|\d\.\d|[=:]|\b(?:{_TITLE})\b")
+# which texts can hold an entity at all: one cheap look before the full pattern, which
+# must match wherever any of its kinds does
+MAY_HOLD = re.compile(rf"@|\d\W{{0,3}}\d|[=:]|AKIA|ASIA|\b(?:{_TITLE})\b")
 PHONE_DIGITS = 10  # the digits that tell a phone number apart from its country code
 
 
