@@ -3,7 +3,11 @@
 Each detected entity gets a replacement drawn from a keyed hash: letters stay letters of
 their script and case, digits stay digits, separators stay. The same
 entity gets the same replacement in all documents, however it is written. A check over all entities redraws
-replacements that two entities share or that are someone's real data."""
+replacements that two entities share or that are someone's real data.
+
+People are found by a title before their name. Each word of a name is an entity of its own, so
+that a surname keeps its replacement with and without given names, and the words of a name
+are replaced wherever else they stand in the same document."""
 
 from __future__ import annotations
 
@@ -23,14 +27,30 @@ TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Господин"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"),
 }
-# Given names by gender and script, for names that follow a title
+# Given names by gender and script; drawn syllables follow, as there are more people than these
 GIVEN = {
     ("m", "latin"): ("Adam", "Bruno", "Daniel", "Felix", "Jonas", "Lukas", "Martin", "Oscar", "Paul", "Simon", "Thomas", "Victor"),
     ("f", "latin"): ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria", "Nora", "Olivia", "Sofia", "Vera"),
     ("m", "cyrillic"): ("Андрей", "Борис", "Виктор", "Иван", "Михаил", "Олег", "Павел", "Сергей"),
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Татьяна"),
 }
+SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
+# Capitalised words that end a name, as in headings, and offices that follow a title like a name.
+# Right after a title they are replaced, but not in the rest of the document
+NO_NAMES = frozenset(
+    "A An And As At But By For From He Her His I In Is It Of On Or Our She That The They This To Was We With You Your"
+    " Aber Als Am Auf Das Dem Den Der Des Die Ein Eine Er Es Im Ist Mit Sie Und Von Wir Zu"
+    " Au Aux Ce Dans De Des Du Elle En Et Il La Le Les Nous Par Pour Sur Un Une Vous"
+    " Con Del El Ella Las Los Para Por Que Se Su Una Y В И На Не Но Он Она С"
+    " Ambassador Chairman Director Judge Minister President Secretary Speaker Präsident Président Presidente Президент".split()
+)
 _TITLE = "|".join(t for ts in TITLES.values() for t in ts)
+_UPPER = r"[^\W\d_a-zß-öø-ÿа-џα-ω]"
+_WORD = rf"(?!(?:{_TITLE})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+(?:['’-]{_UPPER}[^\W\d_]+)*"
+# Initials and particles, which stand before a word of a name
+_LINKS = rf"(?:{_UPPER}\. ?|{_UPPER} (?={_UPPER})|(?i:v[ao]n de[rn]?|von und zu|de l[ao]s?|de los|v[ao]n|del?|della|d[aiou]s?|te[nr]|bin|ibn|al|el) |(?i:al|el)-)*"
+_MORE = rf"(?: {_LINKS}(?!(?:{'|'.join(NO_NAMES)})\b){_WORD})*"
+NAME_PART = re.compile(rf"(?P<word>{_WORD})|(?P<initial>\b{_UPPER}\b)")
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<secret>(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{8,}))"
@@ -38,7 +58,7 @@ ENTITY = re.compile(
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))"
-    rf"|(?P<name>\b(?:{_TITLE})\.? (?P<full>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?))"
+    rf"|(?P<name>\b(?P<title>{_TITLE})\.?\s(?:(?:Dr|Prof)\. ?|(?:Doktor|Professor) )*(?P<full>(?:de[rn]? |la )?{_LINKS}{_WORD}{_MORE}))"
 )
 # which texts can hold an entity at all: one cheap look before the full pattern, which
 # must match wherever any of its kinds does
@@ -46,23 +66,61 @@ MAY_HOLD = re.compile(rf"@|\d\W{{0,3}}\d|[=:]|AKIA|ASIA|\b(?:{_TITLE})\b")
 PHONE_DIGITS = 10  # the digits that tell a phone number apart from its country code
 
 
-def _mentions(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, entity and place of each mention. Written forms of one entity agree."""
+def _people(found: list[re.Match]) -> dict[str, tuple[str, str]]:
+    """Kind and entity of each word of the names that follow a title. The first of several words
+    is a given name, unless it is a surname elsewhere in the document."""
+    given, surnames = {}, {}
+    for m in found:
+        if m["name"]:
+            first, *others = [p["word"] for p in NAME_PART.finditer(m["full"]) if p["word"]]
+            if others:
+                given.setdefault(first.lower(), ("given", f"{'m' if m['title'] in TITLES['m'] else 'f'} {first.lower()}"))
+            surnames.update({w.lower(): ("surname", w.lower()) for w in others or [first]})
+    return given | surnames
+
+
+def _name_parts(people: dict[str, tuple[str, str]], text: str, start: int, end: int) -> Iterator[tuple[str, str, int, int, bool]]:
+    first = True
+    for p in NAME_PART.finditer(text, start, end):
+        part = people.get(p[0].lower()) if p["word"] else ("initial", p[0])
+        if part:  # a capitalised particle may be none
+            yield *part, *p.span(), first
+            first = False
+
+
+def _mentions(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
+    """Kind, entity and place of each mention, and whether it is the first part of one: names
+    have a part for each word. Written forms of one entity agree."""
     if not MAY_HOLD.search(text):
         return
-    for m in ENTITY.finditer(text):
-        kind = next(k for k in ("email", "secret", "cloud_key", "ip", "card", "phone", "name") if m[k])
-        group = {"secret": "value", "name": "full"}.get(kind, kind)
+    found = list(ENTITY.finditer(text))
+    people = _people(found)
+    known = {p["word"] for m in found if m["name"] for p in NAME_PART.finditer(m["full"]) if p["word"] and p["word"].title() not in NO_NAMES}
+    again = None
+    if known:
+        known |= {form for w in known for form in (w.upper(), w.title())}
+        word = "|".join(re.escape(w) for w in sorted(known, key=len, reverse=True))
+        again = re.compile(rf"(?<!\w)(?:{_UPPER}\. ?)*(?:{word})(?: {_LINKS}(?:{word}))*(?!\w)")
+    at = 0
+    for m in [*found, None]:
+        if again:  # the same people without a title, between the other mentions
+            for n in again.finditer(text, at, m.start() if m else len(text)):
+                yield from _name_parts(people, text, *n.span())
+        if not m:
+            return
+        at = m.end()
+        if m["name"]:
+            yield from _name_parts(people, text, *m.span("full"))
+            continue
+        kind = next(k for k in ("email", "secret", "cloud_key", "ip", "card", "phone") if m[k])
+        group = "value" if kind == "secret" else kind
         shown = m[group]
         if kind in ("card", "phone"):
             entity = re.sub(r"\D", "", shown)
             entity = entity[-PHONE_DIGITS:] if kind == "phone" else entity
-        elif kind == "name":
-            title = m["name"].partition(" ")[0].rstrip(".")
-            entity = f"{'m' if title in TITLES['m'] else 'f'} {shown}"
         else:
             entity = shown.lower() if kind == "email" else shown
-        yield kind, entity, *m.span(group)
+        yield kind, entity, *m.span(group), True
 
 
 class Surrogates:
@@ -94,11 +152,14 @@ class Surrogates:
             return "".join(self._like(c, next(numbers)) for c in body) + dot + top
         if kind == "cloud_key":
             return entity[:4] + "".join(self._like(c, next(numbers)) for c in entity[4:])
-        if kind == "name":
-            gender, *names = entity.split(" ")
-            given = GIVEN[gender, "cyrillic" if "А" <= names[0][0] <= "я" else "latin"]
-            first = [given[next(numbers) % len(given)]] if len(names) > 1 else []
-            return " ".join([gender, *first, "".join(self._like(c, next(numbers)) for c in names[-1])])
+        if kind == "given":
+            gender, name = entity.split(" ", 1)
+            script = "cyrillic" if "а" <= name[0] <= "џ" else "latin"
+            letters = [SYLLABLES[script][i % 2] for i in range(4 + 2 * attempt)]
+            names = GIVEN[gender, script]
+            return names[next(numbers) % len(names)] + "".join(x[next(numbers) % len(x)] for x in letters)
+        if kind == "surname":  # short ones may run out, so later attempts are longer
+            entity += "a" * (attempt // 4)
         if kind == "secret" and re.fullmatch(r"[0-9a-f]+", entity):  # hexadecimal stays so
             return "".join("0123456789abcdef"[next(numbers) % 16] for _ in entity)
         new = "".join(self._like(c, next(numbers)) for c in entity)
@@ -114,8 +175,11 @@ def _luhn(digits: str) -> int:
 
 def _shown(kind: str, surrogate: str, mention: str) -> str:
     """A surrogate in the written form of a mention."""
-    if kind == "name":
-        return surrogate[2:]
+    if kind == "given":
+        return surrogate.upper() if mention.isupper() else surrogate
+    if kind == "surname":
+        cases = mention + mention[-1] * (len(surrogate) - len(mention))
+        return "".join(s.upper() if c.isupper() else s for s, c in zip(surrogate, cases))
     if kind == "email":
         return surrogate.upper() if mention.isupper() else surrogate
     if kind in ("card", "phone"):
@@ -159,7 +223,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, *e) for i, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for e in sorted({m[:2] for m in _mentions(t)})]
+            found = [(i, *e) for i, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for e in sorted({m[:2] for m in _mentions(t) if m[0] != "initial"})]
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch["doc_id"].type), *(pa.array(c, pa.string()) for c in columns[1:])], ["doc_id", "kind", "entity"])
 
@@ -168,13 +232,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             texts, counts = [], []
             for text, redrawn in zip(batch["text"].to_pylist(), batch["redrawn"].to_pylist()):
                 attempts = {(r["kind"], r["entity"]): r["attempt"] for r in redrawn or ()}
-                parts, at = [], 0
-                for kind, entity, start, end in _mentions(text or ""):
+                parts, at, n = [], 0, 0
+                for kind, entity, start, end, first in _mentions(text or ""):
                     new = surrogates.draw(kind, entity, attempts.get((kind, entity), 0))
                     parts += [text[at:start], _shown(kind, new, text[start:end])]
                     at = end
+                    n += first
                 texts.append("".join([*parts, text[at:]]) if parts else text)
-                counts.append(len(parts) // 2)
+                counts.append(n)
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["row", "safe_text", "n_replaced"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
