@@ -51,19 +51,39 @@ _WORD = rf"(?!(?:{_TITLE})\b)(?:{_UPPER}['’])?{_UPPER}[^\W\d_]+(?:['’-]{_UPP
 _LINKS = rf"(?:{_UPPER}\. ?|{_UPPER} (?={_UPPER})|(?i:v[ao]n de[rn]?|von und zu|de l[ao]s?|de los|v[ao]n|del?|della|d[aiou]s?|te[nr]|bin|ibn|al|el) |(?i:al|el)-)*"
 _MORE = rf"(?: {_LINKS}(?!(?:{'|'.join(NO_NAMES)})\b){_WORD})*"
 NAME_PART = re.compile(rf"(?P<word>{_WORD})|(?P<initial>\b{_UPPER}\b)")
+# Phone numbers: international ones by their + and number of digits, then national ones of three,
+# three and four digits, with a leading 0 (in pairs, after an area code, or in one), and Spanish ones
+_PHONE = (
+    r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?![\w-])"
+    r"|(?<![\w+])\+[1-9](?:(?:[ ./-]| ?\(|\) ?| [/-] )?\d){7,14}(?![\w-])"
+    r"|(?<![\w.])\(?\d{3}\)?[ .-]\d{3}[ .-]?\d{4}(?![\w-])|(?<![\w.])\(\d{3}\)\d{3}[ .-]?\d{4}(?![\w-])"
+    r"|(?<![\w.])\d{3}[ .-]?\d{3}[ .-]\d{4}(?![\w-])|(?<![\w.-])(?:[2-9]\d{9}|0[1-9]\d{8,10})(?![\w-]|\.\d)"
+    r"|(?<![\w.-])0[1-9](?:[ .-]\d\d){4}(?![\w-])|(?<![\w.-])\(?0[1-9]\d{1,3}(?:\) ?| ?[/-] ?| )\d(?:[ -]?\d){4,8}(?![\w-])"
+    r"|(?<![\w.-])[6-9]\d\d(?:[ .-]\d\d){3}(?![\w-])"
+)
+# Country codes of one and two digits; all others have three
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<secret>(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{8,}))"
     r"|(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))"
+    rf"|(?=[+(\d])(?P<phone>{_PHONE})"
     rf"|(?P<name>\b(?P<title>{_TITLE})\.?\s(?:(?:Dr|Prof)\. ?|(?:Doktor|Professor) )*(?P<full>(?:de[rn]? |la )?{_LINKS}{_WORD}{_MORE}))"
 )
 # which texts can hold an entity at all: one cheap look before the full pattern, which
 # must match wherever any of its kinds does
 MAY_HOLD = re.compile(rf"@|\d\W{{0,3}}\d|[=:]|AKIA|ASIA|\b(?:{_TITLE})\b")
-PHONE_DIGITS = 10  # the digits that tell a phone number apart from its country code
+
+
+def _national(phone: str) -> str:
+    """The digits of a phone number without its country code and leading zeros, which are
+    the same at home and from abroad."""
+    digits = re.sub(r"\D", "", phone)
+    if phone.startswith("+"):
+        digits = digits[_COUNTRY.match(digits).end() :]
+    return digits.lstrip("0") or digits
 
 
 def _people(found: list[re.Match]) -> dict[str, tuple[str, str]]:
@@ -116,8 +136,7 @@ def _mentions(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
         group = "value" if kind == "secret" else kind
         shown = m[group]
         if kind in ("card", "phone"):
-            entity = re.sub(r"\D", "", shown)
-            entity = entity[-PHONE_DIGITS:] if kind == "phone" else entity
+            entity = _national(shown) if kind == "phone" else re.sub(r"\D", "", shown)
         else:
             entity = shown.lower() if kind == "email" else shown
         yield kind, entity, *m.span(group), True
