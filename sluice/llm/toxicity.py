@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon that is learned from labels.
 
-The lexicon holds word starts. An Aho-Corasick automaton finds them in texts
+The lexicon holds word starts and whole words. An Aho-Corasick automaton finds them in texts
 whose look-alike letters, accents and digits for letters are folded. The
 weights found, less those inside exception phrases, are divided by the text's length, and a logistic
 curve fitted on the labelled rows turns that into a score from 0 to 1."""
@@ -23,7 +23,7 @@ from ..operators.joins import broadcast_if_small
 from ..sources.tables import materialize, read_table
 
 TOXIC_SCORE = 0.7
-STARTS = (4, 5, 6)  # letters of a word start; shorter words count with their end
+STARTS = (4, 5, 6)  # letters of a word start; every word also counts whole, with its end
 # Evidence (likelihood ratio) a word start needs, so that chance does not make an entry
 LEAST_EVIDENCE = 18.0
 LARGEST_LEXICON = 20_000
@@ -66,7 +66,7 @@ def fold(text: str) -> str:
 
 def _starts(word: str) -> set[str]:
     padded = f" {word} "
-    return {padded[: n + 1] for n in STARTS if n < len(padded)}
+    return {padded, *(padded[: n + 1] for n in STARTS if n < len(padded))}
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,8 @@ def hash_of(word: str) -> int:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of word starts (a space leads each), phrases that count nothing,
+    """Weights of word starts (a space leads each) and whole words (a space also ends each;
+    0 for clean words whose start has a weight), phrases that count nothing,
     and the logistic curve over the logarithm of weight per word."""
 
     weights: dict[str, float]
@@ -134,7 +135,7 @@ class Lexicon:
         return found
 
     def density(self, automaton: ahocorasick.Automaton, text: str) -> float:
-        """Weight per word. Each word counts with its heaviest start; words in
+        """Weight per word. Each word counts with its heaviest entry, clean ones and words in
         an exception phrase count nothing."""
         folded = re.sub(" +", " ", fold(text))
         words, free = {}, []
@@ -142,8 +143,8 @@ class Lexicon:
             at = end - length + 1
             if weight is None:
                 free.append((at, end))
-            elif weight:
-                words[at] = max(weight, words.get(at, 0.0))
+            else:  # a whole word comes after its starts
+                words[at] = weight and max(weight, words.get(at, 0.0))
         total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in free))
         return total / max(folded.count(" ") - 1, 1)
 
@@ -190,13 +191,20 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     found = rows.mapInArrow(_evidence, "start string, before long, n double").groupBy("start", "before").agg(F.sum("n").alias("n"))
     n = F.when(F.col("before").isNotNull(), F.col("n")).otherwise(0.0)
     found = found.groupBy("start").agg(F.sum(n).alias("seen"), F.sum(n * n).alias("squares"), F.sum(F.when(F.col("before").isNull(), F.col("n"))).alias("clean"))
-    found = found.where("seen > 0").select("start", F.least("seen", F.col("seen") * F.col("seen") / F.col("squares")).alias("toxic"), F.coalesce("clean", F.lit(0.0)).alias("clean"))
+    varied = F.when(F.col("seen") > 0, F.least("seen", F.col("seen") * F.col("seen") / F.col("squares"))).otherwise(0.0)
+    found = materialize(found.select("start", varied.alias("toxic"), F.coalesce("clean", F.lit(0.0)).alias("clean")), "word_start_counts")
     share = n_toxic / (n_toxic + n_clean)
     both = F.col("toxic") + F.col("clean")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    entries = found.where((evidence >= LEAST_EVIDENCE) & (weight > 2)).select("start", weight.alias("weight")).orderBy(F.desc("weight"), "start").limit(LARGEST_LEXICON)
-    lexicon = Lexicon({r["start"]: r["weight"] for r in entries.collect()}, exceptions)
+    entries = found.where("toxic > 0").where((evidence >= LEAST_EVIDENCE) & (weight > 2)).select("start", weight.alias("weight")).orderBy(F.desc("weight"), "start").limit(LARGEST_LEXICON)
+    weights = {r["start"]: r["weight"] for r in entries.collect()}
+    # whole words at least as common in clean texts, though they share a start with toxic ones
+    begins = F.explode(F.array(*[F.substring("start", 1, n + 1) for n in STARTS]))
+    whole = found.where(F.col("start").endswith(" ") & (weight <= 0)).select("start", "clean", begins.alias("begins"))
+    whole = whole.join(F.broadcast(entries.select(F.col("start").alias("begins"))), "begins", "left_semi").select("start", "clean").distinct()
+    clean = whole.orderBy(F.desc("clean"), "start").limit(LARGEST_LEXICON).collect()
+    lexicon = Lexicon({r["start"]: 0.0 for r in clean} | weights, exceptions)
 
     def density(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
@@ -212,7 +220,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``) and ``score`` from 0 to 1. Nothing but the whole
     text enters a score; null and empty texts get the lowest one."""
-    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most LARGEST_LEXICON entries
+    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most twice LARGEST_LEXICON entries
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
