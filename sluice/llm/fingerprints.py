@@ -78,7 +78,8 @@ def edited_branches(old: str, new: str) -> list[tuple[int, int]]:
 def with_next_document(docs: DataFrame) -> DataFrame:
     """Deals ``doc_id`` and ``text`` out by ranges of ids, in descending order, each range
     followed by the first row of the next one (``guest``), so that every document
-    stands before its successor and texts move once. The last range is followed by the first row of all."""
+    stands before its successor and texts move once. Null ids come after all others. The last range
+    is followed by the first row of all."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = F.array(*[F.lit((i + 1) / parts) for i in range(parts)])
     ends = docs.agg(F.percentile_approx("doc_id", steps, F.lit(10_000)), F.max("doc_id")).first()
@@ -86,15 +87,17 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            part = np.searchsorted(cuts, ids)
-            last = np.flatnonzero(cuts[part] == ids)
+            missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            ids = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False)
+            part = np.where(missing, 0, np.searchsorted(cuts, ids))
+            # without any id, the first row of all is one with a null id
+            last = np.flatnonzero(~missing & (cuts[part] == ids) if len(cuts) else missing)
             rows = np.concatenate([np.arange(len(ids)), last])
-            part = np.concatenate([part, (part[last] + 1) % len(cuts)]).astype(np.int32)
+            part = np.concatenate([part, (part[last] + 1) % max(len(cuts), 1)]).astype(np.int32)
             out = batch.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([out["doc_id"], out["text"], pa.array(part), pa.array(np.arange(len(rows)) >= len(ids))], ["doc_id", "text", "part", "guest"])
 
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.mapInArrow(dealt, "doc_id long, text string, part int, guest boolean")
     return rows.repartitionById(max(len(cuts), 1), F.col("part")).sortWithinPartitions("guest", F.desc("doc_id"), "text")
 

@@ -193,12 +193,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the document
-    with the smallest id stays, in all its columns. Of rows that repeat an id
-    one stays."""
-    found = near_duplicates(docs, id_col, text_col)
-    kept = found.where("id = component").select("id").distinct().withColumnRenamed("id", id_col)
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group the row with the
+    smallest id stays, in all its columns. Rows are told apart by a stored number, so that rows with
+    null or repeated ids stay unless their texts are near duplicates."""
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
+    found = near_duplicates(rows, number, text_col).select(F.col("id").alias(number), "component")
+    ids = rows.select(number, F.col(f"`{id_col}`").alias("doc"))
+    order = F.struct(F.col("doc").isNull(), "doc", number)  # null ids come last
+    kept = found.join(ids, number).groupBy("component").agg(F.min(order)[number].alias(number)).select(number)
+    return rows.join(kept, number, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
