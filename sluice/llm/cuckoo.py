@@ -64,14 +64,19 @@ class CuckooFilter:
                 return
 
     def discard(self, digests: np.ndarray) -> None:
-        """Forget digests, each of which must have been added."""
+        """Forget digests, each of which must have been added. Where several layers hold an
+        equal fingerprint, any of them may be another digest's, so all stay: the filter
+        may then still report the forgotten digest, but misses none that is in."""
         for digest in digests:
+            held = []
             for rows in self.layers:
                 mark, a, b = (int(x[0]) for x in _places(digest[None], len(rows)))
                 at = [(r, s) for r in (a, b) for s in range(SLOTS) if rows[r, s] == mark]
                 if at:
-                    rows[at[0]] = 0
-                    break
+                    held.append((rows, at[0]))
+            if len(held) == 1:
+                rows, place = held[0]
+                rows[place] = 0
 
     def _grow(self, wanted: int) -> None:
         least = max(FIRST_ROWS, 2 * len(self.layers[-1]) if self.layers else 0, wanted * 5 // 4 // SLOTS)
