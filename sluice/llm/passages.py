@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,14 @@ COMMON = 10_000
 NO_ID = 2**63 - 1  # null ids come after all others
 MIX = np.uint64(0xD6E8FEB86659FD93)  # an odd number with evenly spread bits
 
-NOTES = "block long, marks binary, common binary, piece array<int>, repeated array<long>"
-NOTE_KINDS = {"block": pa.int64(), "marks": pa.binary(), "common": pa.binary(), "piece": pa.list_(pa.int32()), "repeated": pa.list_(pa.int64())}
+# What tasks tell a block about its texts: anchors that stand in several places, then windows that go
+NOTES = "block long, marks binary, common binary, piece binary, repeated binary"
+NOTE_KINDS = {"block": pa.int64()} | dict.fromkeys(("marks", "common", "piece", "repeated"), pa.binary())
+# A block's texts, one after another and compressed, and beside them rows with the anchors of each bucket of hashes
+BLOCKS = "block long, doc_ids array<long>, sizes array<long>, texts binary, bucket int, marks binary, many binary, times binary"
+BLOCK_KINDS = {"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "texts": pa.binary(), "bucket": pa.int32()}
+BLOCK_KINDS |= dict.fromkeys(("marks", "many", "times"), pa.binary())
+CODEC = "zstd"
 
 
 class Pieces(NamedTuple):
@@ -80,55 +87,49 @@ def anchored_pieces(text: np.ndarray, sizes: np.ndarray) -> Pieces:
     return Pieces(*map(np.concatenate, zip(*parts)))
 
 
-def _joined(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    parts = texts.to_pylist()
-    return np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts], np.int64)
+def _packed(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
+    return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*rows) if rows else [[]] * len(kinds))})
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the block of each row and its place there."""
-    block, filled, row = TaskContext.get().partitionId() << 32, 0, 0
-    for batch in batches:
-        blocks, rows = [], []
-        for n in batch["size"].to_pylist():
-            if filled and filled + n > BLOCK_BYTES:
-                block, filled, row = block + 1, 0, 0
-            blocks.append(block)
-            rows.append(row)
-            filled, row = filled + n, row + 1
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64()), pa.array(rows, pa.int32())], [*batch.schema.names, "block", "row"])
+def _groups(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each different value."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(values) else []
 
 
-def _packed(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
-    return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*rows) if rows else [[]] * len(kinds))})
+def _bucket(marks: np.ndarray, buckets: int) -> np.ndarray:
+    return ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
 
 
-def _sent_marks(buckets: int):
-    """Per block and bucket of hashes, 32 bits of each different anchor, and how often those that repeat stand in the block."""
-    kinds = {"bucket": pa.int32(), "block": pa.int64(), "marks": pa.binary(), "many": pa.binary(), "times": pa.binary()}
+def _in_blocks(buckets: int):
+    def rows_of(block: int, docs: list[tuple[int | None, bytes]]) -> pa.Table:
+        docs.sort(key=lambda d: NO_ID if d[0] is None else d[0])
+        texts, sizes = b"".join([d[1] for d in docs]), np.array([len(d[1]) for d in docs], np.int64)
+        rows = [(block, [d[0] for d in docs], sizes, pa.compress(texts, CODEC, asbytes=True), None, None, None, None)]
+        # 32 bits of each different anchor, and how often those that repeat stand in the block
+        marks, times = np.unique(anchored_pieces(np.frombuffer(texts, np.uint8), sizes).mark, return_counts=True)
+        bucket = _bucket(marks, buckets)
+        for own in _groups(bucket):
+            short, n = marks[own].astype(np.uint32), times[own].astype(np.uint32)
+            rows.append((block, None, None, None, int(bucket[own[0]]), short.tobytes(), short[n > 1].tobytes(), (n[n > 1] - 1).tobytes()))
+        return _packed(rows, BLOCK_KINDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, filled, docs = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            blocks, rows = batch["block"].to_numpy(), []
-            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-            for a, b in zip(cuts, cuts[1:]):
-                text, sizes = _joined(batch["text"].slice(a, b - a))
-                marks, times = np.unique(anchored_pieces(text, sizes).mark, return_counts=True)
-                bucket = _bucket(marks, buckets)
-                order = np.argsort(bucket, kind="stable")
-                for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    if len(own):
-                        short, n = marks[own].astype(np.uint32), times[own].astype(np.uint32)
-                        rows.append((int(bucket[own[0]]), int(blocks[a]), short.tobytes(), short[n > 1].tobytes(), (n[n > 1] - 1).tobytes()))
-            yield from _packed(rows, kinds).to_batches()
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                text = text.as_py()
+                if docs and filled + len(text) > BLOCK_BYTES:
+                    yield from rows_of(block, docs).to_batches()
+                    block, filled, docs = block + 1, 0, []
+                docs.append((doc_id, text))
+                filled += len(text)
+        if docs:
+            yield from rows_of(block, docs).to_batches()
 
     return run
 
 
-def _bucket(marks: np.ndarray, buckets: int) -> np.ndarray:
-    return ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-
-
 def _repeated_marks(common: int):
     return lambda table: _marks_of_bucket(table, common)
 
@@ -136,16 +137,15 @@ def _repeated_marks(common: int):
 def _marks_of_bucket(table: pa.Table, common: int) -> pa.Table:
     """Of the anchors of one bucket, those that stand in several places, for each block that has them."""
     marks, many, times = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("marks", "many", "times"))
-    found, count = np.unique(marks, return_counts=True)
+    found, number, count = np.unique(marks, return_inverse=True, return_counts=True)
     np.add.at(count, np.searchsorted(found, many), times)
-    repeated, frequent, rows = found[count > 1], found[count > common], []
-    bucket = table["bucket"][0].as_py() if table.num_rows else 0
-    for block, own in zip(table["block"].to_pylist(), table["marks"].to_pylist()):
-        own = np.frombuffer(own, np.uint32)
-        held = own[np.isin(own, repeated)]
-        if len(held):
-            full = [(np.uint64(bucket) << np.uint64(32) | x.astype(np.uint64)).tobytes() for x in (held, held[np.isin(held, frequent)])]
-            rows.append((block, *full, None, None))
+    count, rows, at = count[number], [], 0
+    bucket = np.uint64(table["bucket"][0].as_py()) << np.uint64(32)
+    for block, size in zip(table["block"].to_pylist(), pc.binary_length(table["marks"]).to_pylist()):
+        own, at = slice(at, at + size // 4), at + size // 4
+        repeated = [(bucket | marks[own][count[own] > n].astype(np.uint64)).tobytes() for n in (1, common)]
+        if repeated[0]:
+            rows.append((block, *repeated, None, None))
     return _packed(rows, NOTE_KINDS)
 
 
@@ -153,17 +153,15 @@ class Block:
     """A block's documents by id, and their pieces that may repeat. ``which`` numbers different pieces in the order in which they
     first occur, so that ``owner`` is the smallest document of the block that has the piece."""
 
-    def __init__(self, texts: pa.Table, notes: pa.Table, buckets: int) -> None:
-        ids = texts["doc_id"].fill_null(NO_ID).to_numpy()
-        order = np.lexsort((texts["row"].to_numpy(), ids))
-        texts = texts.take(pa.array(order))
-        self.texts, self.ids = texts, ids[order]
-        self.text, self.sizes = _joined(texts["text"])
+    def __init__(self, row: pa.Table, notes: pa.Table, buckets: int) -> None:
+        self.doc_ids, sizes = (row[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
+        self.ids, self.sizes = self.doc_ids.fill_null(NO_ID).to_numpy(), sizes.to_numpy()
+        texts = pa.decompress(row["texts"][0].as_py(), int(self.sizes.sum()), CODEC, asbytes=True)
+        self.text = np.frombuffer(texts, np.uint8)
         self.pieces = self._repeated(notes, buckets)
-        blob = self.text.tobytes()
         seen: dict[bytes, int] = {}
         ends = self.pieces.start + self.pieces.windows + LENGTH - 1
-        self.which = np.array([seen.setdefault(blob[a:b], len(seen)) for a, b in zip(self.pieces.start.tolist(), ends.tolist())], np.int64)
+        self.which = np.array([seen.setdefault(texts[a:b], len(seen)) for a, b in zip(self.pieces.start.tolist(), ends.tolist())], np.int64)
         self.different = list(seen)
         self.doc = np.searchsorted(np.cumsum(self.sizes), self.pieces.start, side="right")
         self.first = np.zeros(len(seen), np.int64)
@@ -189,17 +187,17 @@ class Block:
 
 
 def _sent_pieces(buckets: int, shards: int):
-    kinds = {"shard": pa.int32(), "block": pa.int64(), "piece": pa.list_(pa.int32()), "text": pa.list_(pa.binary()), "owner": pa.list_(pa.int64())}
+    kinds = {"shard": pa.int32(), "block": pa.int64()} | dict.fromkeys(("piece", "texts", "sizes", "owner"), pa.binary())
 
     def run(texts: pa.Table, notes: pa.Table) -> pa.Table:
         if not notes.num_rows:
             return _packed([], kinds)
-        block = Block(texts, notes, buckets)
+        block, rows = Block(texts, notes, buckets), []
         shard = ((block.pieces.mark[block.first] >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
-        order, rows = np.argsort(shard, kind="stable"), []
-        for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-            if len(own):
-                rows.append((int(shard[own[0]]), notes["block"][0].as_py(), own, [block.different[i] for i in own.tolist()], block.owner[own]))
+        for own in _groups(shard):
+            pieces = [block.different[i] for i in own.tolist()]
+            sizes = np.array([len(p) for p in pieces], np.uint8)
+            rows.append((int(shard[own[0]]), texts["block"][0].as_py(), own.astype(np.int32).tobytes(), b"".join(pieces), sizes.tobytes(), block.owner[own].tobytes()))
         return _packed(rows, kinds)
 
     return run
@@ -232,19 +230,21 @@ def earliest_owners(pieces: list[bytes], owner: np.ndarray) -> np.ndarray:
 
 def _compared(table: pa.Table) -> pa.Table:
     """Which windows of each piece a document with a smaller id has too, as the bits of a number."""
-    texts, owners = (pa.concat_arrays([x.flatten() for x in table[c].chunks]) for c in ("text", "owner"))
+    texts, sizes, owners = (b"".join(table[c].to_pylist()) for c in ("texts", "sizes", "owner"))
+    ends = np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64).tolist()
     number: dict[bytes, int] = {}
-    which, owners = np.array([number.setdefault(t, len(number)) for t in texts.to_pylist()]), owners.to_numpy()
-    least = np.full(len(number), NO_ID, np.int64)
+    which = np.array([number.setdefault(texts[a:b], len(number)) for a, b in zip([0, *ends], ends)])
+    owners, least = np.frombuffer(owners, np.int64), np.full(len(number), NO_ID, np.int64)
     np.minimum.at(least, which, owners)
     earlier = earliest_owners(list(number), least)[which] < owners[:, None]
     bits = earlier @ (np.int64(1) << np.arange(earlier.shape[1]))
     rows, at = [], 0
     for block, pieces in zip(table["block"].to_pylist(), table["piece"].to_pylist()):
+        pieces = np.frombuffer(pieces, np.int32)
         own = bits[at : at + len(pieces)]
         at += len(pieces)
         if own.any():
-            rows.append((block, None, None, np.array(pieces, np.int32)[own > 0], own[own > 0]))
+            rows.append((block, None, None, pieces[own > 0].tobytes(), own[own > 0].tobytes()))
     return _packed(rows, NOTE_KINDS)
 
 
@@ -253,9 +253,8 @@ def _cut(buckets: int):
         block = Block(texts, notes, buckets)
         pieces = block.pieces
         bits = np.zeros(len(block.different), np.int64)
-        for which, repeated in zip(notes["piece"].to_pylist(), notes["repeated"].to_pylist()):
-            if which:
-                bits[which] = repeated
+        which, repeated = (b"".join(x for x in notes[c].to_pylist() if x) for c in ("piece", "repeated"))
+        bits[np.frombuffer(which, np.int32)] = np.frombuffer(repeated, np.int64)
         # a document of the block with a smaller id has the whole piece
         bits = np.where(block.ids[block.doc] > block.owner[block.which], -1, bits[block.which])
         change = np.zeros(len(block.text) + 1, np.int32)
@@ -268,12 +267,12 @@ def _cut(buckets: int):
         starts = ends - block.sizes
         begins = gone & ~np.concatenate([[False], gone[:-1]])
         begins[starts[block.sizes > 0]] = gone[starts[block.sizes > 0]]
-        removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([starts[:1], ends])]) for x in (gone, begins))
+        removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], ends])]) for x in (gone, begins))
         left, at, kept = block.text[~gone].tobytes(), 0, []
         for n in (block.sizes - removed).tolist():
             kept.append(left[at : at + n])
             at += n
-        return pa.table({"doc_id": block.texts["doc_id"], "n_bytes": block.sizes, "n_removed": removed, "n_spans": spans, "kept": pa.array(kept, pa.binary())})
+        return pa.table({"doc_id": block.doc_ids, "n_bytes": block.sizes, "n_removed": removed, "n_spans": spans, "kept": pa.array(kept, pa.binary())})
 
     return run
 
@@ -283,17 +282,16 @@ def without_repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFram
 
     A byte goes if it lies in 50 bytes of its text that also start in the text of a smaller ``doc_id``. Texts are compared as
     they come in. The windows of anchors that stand in more than ``common`` places are sorted apart. Null texts are empty; null ids count as the largest; rows that repeat an id lose nothing to each other."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("size", F.octet_length("text"))
-    texts = materialize(texts.mapInArrow(_in_blocks, "doc_id long, text binary, size int, block long, row int"), "passage_texts")
-    total = texts.agg(F.sum("size")).first()[0] or 0
-    buckets = total // ANCHOR_BYTES // MARKS_PER_BUCKET + 1
-    marks = texts.select("text", "block").mapInArrow(_sent_marks(buckets), "bucket int, block long, marks binary, many binary, times binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ANCHOR_BYTES // MARKS_PER_BUCKET + 1
+    blocks = materialize(texts.mapInArrow(_in_blocks(buckets), BLOCKS), "passage_blocks")
+    marks = blocks.where("marks IS NOT NULL").select("bucket", "block", "marks", "many", "times")
     repeated = materialize(marks.groupBy("bucket").applyInArrow(_repeated_marks(common), NOTES), "repeated_anchors")
 
-    places = repeated.agg(F.sum(F.octet_length("marks"))).first()[0] or 0
-    shards = places // 8 * (ANCHOR_BYTES + LENGTH) // SHARD_BYTES + 1
-    texts = texts.drop("size").groupBy("block")
-    pieces = texts.cogroup(repeated.groupBy("block")).applyInArrow(_sent_pieces(buckets, shards), "shard int, block long, piece array<int>, text array<binary>, owner array<long>")
+    places = (repeated.agg(F.sum(F.octet_length("marks"))).first()[0] or 0) // 8
+    shards = places * (ANCHOR_BYTES + LENGTH) // SHARD_BYTES + 1
+    texts = blocks.where("texts IS NOT NULL").select("block", "doc_ids", "sizes", "texts").groupBy("block")
+    pieces = texts.cogroup(repeated.groupBy("block")).applyInArrow(_sent_pieces(buckets, shards), "shard int, block long, piece binary, texts binary, sizes binary, owner binary")
     found = materialize(pieces.groupBy("shard").applyInArrow(_compared, NOTES), "repeated_windows")
     return texts.cogroup(repeated.union(found).groupBy("block")).applyInArrow(_cut(buckets), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
