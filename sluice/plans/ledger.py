@@ -28,7 +28,8 @@ from ..operators.marks import (
     typed_literal,
 )
 from ..operators.ranges import lookup_steps
-from ..sinks.tables import append_history
+from ..sinks.history import take_back_run
+from ..sinks.tables import append_rows
 from ..sources.tables import pin, read_table
 from ..workspace import new_database, qualified
 from .pipeline import LoadResult, StagedLoad, finish_publish, run_ingest, stage_load
@@ -99,6 +100,7 @@ def lookback_load(spark: SparkSession, rows: DataFrame, database: str, run: RunI
 
     Copies of a row share posting_id, inserted_at and the cursor, so only the
     part of history above the mark is read to tell what is new."""
+    finish_publish(spark, database, TARGET)
     history = qualified(database, TARGET)
     mark = query_mark(spark, history, mark_query)
     new = _incremental_scan(rows, CURSOR, mark)
@@ -108,6 +110,38 @@ def lookback_load(spark: SparkSession, rows: DataFrame, database: str, run: RunI
     return run_ingest(spark, new, database, TARGET, run, source_name="postings")
 
 
+ARRIVED = "inserted_at"
+
+
+def stage_arrivals(spark: SparkSession, rows: DataFrame, database: str, run: RunInfo) -> StagedLoad | None:
+    """Stage the postings that became visible since the last load. To repeat a run that was
+    stopped, call this with the same run: it starts over, or, if the run had begun to publish, finishes that and returns None."""
+    snapshot = finish_publish(spark, database, TARGET)
+    if snapshot is not None and not spark.table(snapshot).where(F.col(f"{DEFAULT_PREFIX}run_id") == run.run_id).isEmpty():
+        return None
+    mark = query_mark(spark, qualified(database, TARGET), f"SELECT max({ARRIVED}) FROM {{target}}")
+    return stage_load(spark, _incremental_scan(rows, ARRIVED, mark), database, TARGET, run, source_name="postings")
+
+
+def reload_run(spark: SparkSession, rows: DataFrame, database: str, faulty: str, run: RunInfo) -> list[str]:
+    """Load again, as ``run``, what the run ``faulty`` had covered, and take the faulty rows out of history; returns
+    the loads taken out. Covered are the postings that became visible after those of earlier runs, up to the faulty run's last.
+
+    The new rows are committed first, so a stop loses nothing, and a repeat of the
+    call with the same run goes on where it stopped."""
+    history, run_id, load_time = qualified(database, TARGET), f"{DEFAULT_PREFIX}run_id", F.col(f"{DEFAULT_PREFIX}load_time")
+    held = spark.table(history)
+    if held.where(F.col(run_id) == run.run_id).isEmpty():
+        own = held.where(F.col(run_id) == faulty).agg(F.max(ARRIVED).alias("last"), F.min(load_time).alias("started")).first()
+        if own["last"] is None:
+            return []
+        kind = held.schema[ARRIVED].dataType
+        before = held.where(load_time < typed_literal(own["started"], T.TimestampNTZType())).agg(F.max(ARRIVED)).first()[0]
+        gap = _incremental_scan(rows, ARRIVED, before).where(F.col(ARRIVED) <= typed_literal(own["last"], kind))
+        run_ingest(spark, gap, database, TARGET, run, snapshot=False, source_name="postings")
+    return take_back_run(spark, history, run_id, faulty)
+
+
 def conformed_load(spark: SparkSession, source: DataFrame, declared: list[Description], job_name: str) -> DataFrame:
     """Full load of a ledger under its database's own column names: names are
     folded, types follow those the database declares, and each row keeps a raw
@@ -245,13 +279,13 @@ def gl_postings_catch_up_runs(spark: SparkSession, source_dir: str, window_days:
         upper = mark + window
         rows = staged.where((F.col(CURSOR) > typed_literal(mark, ts)) & (F.col(CURSOR) <= typed_literal(upper, ts)))
         appended = Observation(f"catch_up_{k}")
-        append_history(spark, rows.withColumn("run_no", F.lit(k)).observe(appended, F.max(CURSOR).alias("top")), history)
+        append_rows(spark, rows.withColumn("run_no", F.lit(k)).observe(appended, F.max(CURSOR).alias("top")), history)
         new_top = appended.get["top"]
         mark = new_top if new_top is not None else upper
         if mark >= top:
             break
     if not spark.catalog.tableExists(history):
-        append_history(spark, src.limit(0).withColumn("run_no", F.lit(0)), history)
+        append_rows(spark, src.limit(0).withColumn("run_no", F.lit(0)), history)
     return spark.table(history)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from ..operators.compare import multiset_diff
 from ..operators.conform import ColumnPlan, cast, mapper_plan, rename
 from ..operators.lineage import DEFAULT_PREFIX, RunInfo, add_lineage, add_raw, lineage_names
-from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_history, replace_snapshot, stage, staged_files, staged_version
+from ..sinks.history import commit_load
+from ..sinks.tables import SNAPSHOT_POSTFIX, Staged, append_rows, replace_snapshot, stage, staged_files, staged_version
 from ..workspace import qualified
 
 
@@ -67,7 +68,7 @@ class LoadResult:
 def record_report(spark: SparkSession, report: RunReport, run: RunInfo | None, database: str, target: str) -> None:
     """Add a run's report to ``<target>__reports``."""
     run_id = run.run_id if run is not None else "run"
-    append_history(spark, report.frame(spark).withColumn("run_id", F.lit(run_id)), qualified(database, f"{target}__reports"))
+    append_rows(spark, report.frame(spark).withColumn("run_id", F.lit(run_id)), qualified(database, f"{target}__reports"))
 
 
 def prepare(
@@ -100,32 +101,37 @@ class StagedLoad:
     columns: list[str]
     start: dt.datetime
 
+    def append(self) -> str:
+        """The first half of publishing: name the staged rows in ``<target>__publishing``, so that
+        :func:`finish_publish` can complete a run that stops from here on, and commit them to history."""
+        underway, history = (qualified(self.database, self.target + x) for x in (PUBLISHING_POSTFIX, ""))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {underway} AS SELECT * FROM {self.staged.table}")
+        commit_load(self.spark, self.staged.table, history)
+        return history
+
     def publish(self, history: bool = True, snapshot: bool = True, postfix: str = SNAPSHOT_POSTFIX) -> LoadResult:
-        """Append the staged rows to history and make them the snapshot, then
+        """Commit the staged rows to history and make them the snapshot, then
         record the run: its staged-file manifest goes to
         ``<target>__manifests`` and its report to ``<target>__reports``.
 
-        History is written first: if the run stops between the two, the
-        snapshot still shows the previous load. A view, ``<target>__publishing``,
-        names the staged rows until both are done, so that
-        :func:`finish_publish` can complete the run.
+        History comes first: if the run stops between the two, the
+        snapshot still shows the previous load.
         """
         if not (history or snapshot):
             raise ValueError("publish to history, snapshot or both")
         if history and snapshot and not postfix:
             raise ValueError("history and snapshot need different names")
         history_name = qualified(self.database, self.target) if history else None
-        underway = qualified(self.database, self.target + PUBLISHING_POSTFIX)
         if history and snapshot:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {underway} AS SELECT * FROM {self.staged.table}")
-        if history_name:
-            append_history(self.spark, self.staged.frame(self.spark), history_name)
+            self.append()
+        elif history_name:
+            commit_load(self.spark, self.staged.table, history_name)
         view = replace_snapshot(self.spark, self.staged, self.database, self.target, postfix) if snapshot else None
         if history and snapshot:
-            self.spark.sql(f"DROP VIEW {underway}")
+            self.spark.sql(f"DROP VIEW {qualified(self.database, self.target + PUBLISHING_POSTFIX)}")
         run_id = self.run.run_id if self.run is not None else "run"
         manifests = qualified(self.database, f"{self.target}__manifests")
-        append_history(
+        append_rows(
             self.spark, staged_files(self.spark, self.staged.table).withColumn("run_id", F.lit(run_id)), manifests
         )
         manifest = self.spark.table(manifests).where(F.col("run_id") == run_id).drop("run_id")
@@ -136,20 +142,17 @@ class StagedLoad:
         return LoadResult(report, self.staged, history_name, view, manifest)
 
 
-def finish_publish(spark: SparkSession, database: str, target: str, prefix: str = DEFAULT_PREFIX, postfix: str = SNAPSHOT_POSTFIX) -> str | None:
+def finish_publish(spark: SparkSession, database: str, target: str, postfix: str = SNAPSHOT_POSTFIX) -> str | None:
     """Complete a publish that stopped midway and return the snapshot; None when there is none.
 
     Call it before a run takes new marks from history: rows that already reached
     history count as loaded, so a rerun would not select them again and they
-    would never be in a snapshot. Rows are appended only if history lacks the run."""
+    would never be in a snapshot. A load that history already has is not added again."""
     underway = qualified(database, target + PUBLISHING_POSTFIX)
     if not spark.catalog.tableExists(underway):
         return None
     staged = Staged(staged_version(spark, underway), spark.table(underway).count())
-    history, run_id = qualified(database, target), f"{prefix}run_id"
-    first = spark.table(underway).select(run_id).first() if run_id in spark.table(underway).columns else None
-    if first is not None and (not spark.catalog.tableExists(history) or spark.table(history).where(F.col(run_id) == first[0]).isEmpty()):
-        append_history(spark, staged.frame(spark), history)
+    commit_load(spark, staged.table, qualified(database, target))
     view = replace_snapshot(spark, staged, database, target, postfix)
     spark.sql(f"DROP VIEW {underway}")
     return view

@@ -1,8 +1,8 @@
 """Staging, history and snapshot tables.
 
 A run writes its rows once, to a staging table. History (append-only, every
-run's rows) and the snapshot (the latest run's rows only) are both fed from
-that written table, never from the source again, so both receive exactly
+run's rows, see :mod:`sluice.sinks.history`) and the snapshot (the latest run's rows only) both read
+that written table, never the source again, so both have exactly
 the same rows even when the source changes or marks would move.
 
 The snapshot is a view over one staged version. Publishing repoints the
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..workspace import qualified, quote_ident
 
@@ -65,16 +66,20 @@ def match_columns(source_cols: list[str], target_cols: list[str]) -> list[str]:
     return [by_lower[c.lower()] for c in target_cols]
 
 
-def append_history(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Append ``df`` to ``table`` by column name; create the table if absent.
+def column_list(schema: T.StructType) -> str:
+    """Columns as ``CREATE TABLE`` takes them."""
+    return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Append ``df`` to ``table`` by column name; create the table if absent, before any data is written.
 
     Columns are matched by name without regard to case or order, so a source
     that reorders its columns still lands each value in its own column. Rows
     are never deduplicated: loading the same rows twice keeps both copies.
     """
     if not spark.catalog.tableExists(table):
-        df.write.format("parquet").saveAsTable(table)
-        return
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({column_list(df.schema)}) USING parquet")
     target = spark.table(table)
     src = match_columns(df.columns, target.columns)
     aligned = df.select(*[F.col(quote_ident(s)).cast(f.dataType).alias(f.name) for s, f in zip(src, target.schema.fields)])
@@ -111,15 +116,19 @@ def staged_version(spark: SparkSession, view: str) -> str | None:
 
 
 def prune_versions(spark: SparkSession, database: str, target: str, keep: set[str]) -> list[str]:
-    """Drop staged versions of ``target`` other than the current one and
-    ``keep``; returns what was dropped. Jobs never call this on their own:
+    """Drop staged versions of ``target`` that nothing reads: no view of the database, whatever its
+    postfix, not the history, and not ``keep``; returns what was dropped. Jobs never call this on their own:
     retention is the table owner's decision."""
-    current = snapshot_version(spark, database, target)
+    from .history import committed_loads
+
     prefix = _version_prefix(target + SNAPSHOT_POSTFIX).lower()
+    tables = spark.catalog.listTables(database)
+    used = {staged_version(spark, qualified(database, t.name)) for t in tables if t.tableType == "VIEW" and not t.isTemporary} | keep
+    used |= {qualified(database, load) for load in committed_loads(spark, qualified(database, target))}
     dropped = []
-    for t in spark.catalog.listTables(database):
+    for t in tables:
         name = qualified(database, t.name)
-        if t.name.lower().startswith(prefix) and name != current and name not in keep:
+        if t.name.lower().startswith(prefix) and name not in used:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
             dropped.append(name)
     return dropped

@@ -87,7 +87,7 @@ def test_mark_of_a_missing_table_is_null(spark):
     assert query_mark(spark, qualified(db, "some"), "SELECT max(id) - 1 FROM {target}") == 3
 
 
-@pytest.mark.parametrize("stops_at", ["append_history", "replace_snapshot"])
+@pytest.mark.parametrize("stops_at", ["commit_load", "replace_snapshot"])
 def test_a_stopped_publish_is_finished_once(spark, monkeypatch, stops_at):
     db = new_database(spark, "stopped")
     run_ingest(spark, spark.range(3), db, "t", RunInfo("prod", "first", "job"))

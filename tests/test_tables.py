@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.lineage import RunInfo
 from sluice.plans.pipeline import run_ingest, stage_load
-from sluice.sinks.tables import append_history, prune_versions, snapshot_version
+from sluice.sinks.tables import append_rows, prune_versions, snapshot_version
 from sluice.workspace import new_database, qualified
 
 
@@ -21,11 +21,11 @@ def test_append_by_name_creates_then_repeats(spark):
     db = new_database(spark, "t")
     t = qualified(db, "h")
     df = spark.createDataFrame([(1, "x")], "a int, b string")
-    append_history(spark, df, t)
-    append_history(spark, df.select("b", "a"), t)
+    append_rows(spark, df, t)
+    append_rows(spark, df.select("b", "a"), t)
     assert sorted(tuple(r) for r in spark.table(t).collect()) == [(1, "x"), (1, "x")]
     with pytest.raises(ValueError):
-        append_history(spark, df.withColumn("c", F.lit(1)), t)
+        append_rows(spark, df.withColumn("c", F.lit(1)), t)
 
 
 def test_history_and_snapshot_from_one_staging(spark):
