@@ -11,10 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.lineage import RunInfo
+from ..sinks.tables import append_rows
 from ..sources import envelope as env
 from ..sources.tables import read_table
 from ..workspace import new_database, qualified
-from .pipeline import run_ingest
+from .pipeline import StagedLoad, stage_load
 from .runs import job_run
 
 TARGET = "property_api"
@@ -50,15 +52,19 @@ def quarantine(resp: DataFrame) -> DataFrame:
     return env.envelope_failures(resp).unionByName(env.malformed(resp))
 
 
+def stage_responses(spark: SparkSession, source_dir: str, db: str, run: RunInfo) -> StagedLoad:
+    """Split envelopes into raw records and stage them; failed responses go to a quarantine table."""
+    resp = responses(spark, source_dir)
+    append_rows(spark, quarantine(resp).withColumn("run_id", F.lit(run.run_id)), qualified(db, f"{TARGET}__quarantine"))
+    return stage_load(spark, records(resp), db, TARGET, run, source_name="api_responses")
+
+
 def property_api_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split envelopes into raw records, quarantine failed responses and
     append the records with lineage to history (and the snapshot). Returns
     the rows this run appended."""
-    resp = responses(spark, source_dir)
-    db = new_database(spark, TARGET)
     run = job_run("property_api")
-    quarantine(resp).write.format("parquet").saveAsTable(qualified(db, f"{TARGET}__quarantine"))
-    result = run_ingest(spark, records(resp), db, TARGET, run, source_name="api_responses")
+    result = stage_responses(spark, source_dir, new_database(spark, TARGET), run).publish()
     return spark.table(result.history).where(F.col("_ingest__run_id") == run.run_id)
 
 
