@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _key():
-    return F.xxhash64("doc_id", F.lit("mixing order"))
+    return F.xxhash64("doc_id", F.lit("mixing order"), "text")
 
 
 def _targets(sizes: DataFrame, weights: tuple[int, ...], max_passes: int) -> DataFrame:
@@ -50,12 +50,14 @@ def _same_source(a: DataFrame, b: DataFrame):
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """One row per source: ``source_size`` and ``target`` in words, ``passes`` over
     the whole source, then the documents with keys below ``cut_key`` once more, and
-    ``cut_words`` of the document at ``cut_key``."""
-    sizes = docs.select("source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"), _key().alias("key"))
+    ``cut_words`` of each document at ``cut_key`` (several are copies of one row)."""
+    sizes = docs.select("doc_id", "text", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"), _key().alias("key")).drop("doc_id", "text")
     sizes = materialize(sizes.withColumn("range", F.floor(F.col("key") / F.lit(2**64 // KEY_RANGES)).cast("int")), "mixing_sizes")
     targets = _targets(sizes, weights, max_passes)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("passes", passes).withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
+    # whole words first, so that a rest of nearly a full pass becomes one
+    words = F.round("target").cast("long")
+    passes = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
+    targets = targets.withColumn("passes", passes).withColumn("rest", words - F.col("passes") * F.col("source_size"))
     targets = materialize(targets, "mixing_targets")
 
     ranges = sizes.groupBy("source", "range").agg(F.sum("size").alias("words"))
@@ -65,8 +67,10 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes:
     cut = materialize(cut.select("of", F.col("range").alias("cut_range"), (F.col("rest") - F.col("end") + F.col("words")).alias("left")), "mixing_ranges")
 
     near = sizes.join(cut, F.col("of").eqNullSafe(F.col("source")) & (F.col("range") == F.col("cut_range")))
-    near = near.withColumn("end", F.sum("size").over(Window.partitionBy("source").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)))
-    keys = near.where("end > left AND end - size <= left").select("of", F.col("key").alias("cut_key"), (F.col("left") - F.col("end") + F.col("size")).alias("cut_words"))
+    near = near.groupBy("of", "key", "left").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    near = near.withColumn("end", F.sum("size").over(Window.partitionBy("of").orderBy("key")))
+    cut_words = F.round((F.col("left") - F.col("end") + F.col("size")) / F.col("copies")).cast("long")
+    keys = near.where("end > left AND end - size <= left").select("of", F.col("key").alias("cut_key"), cut_words.alias("cut_words"))
     plan = targets.join(keys, F.col("of").eqNullSafe(F.col("source")), "left")
     return materialize(plan.select("source", "source_size", "target", "passes", "cut_key", "cut_words"), "mixing_plan")
 
@@ -76,8 +80,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = M
     ``taken``, the words the mix takes of the document, repeats counted.
 
     Sources reach their targets to the word; for that the last document of a
-    source may be taken in part. Null texts have no words; a null source is a source. Rows that
-    repeat an id are taken or left together. No documents, no rows."""
+    source may be taken in part. Null texts have no words; a null source is a source. Copies of a row
+    are taken alike. No documents, no rows."""
     plan = mixing_plan(docs, weights, max_passes).withColumnRenamed("source", "of")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "source", _key().alias("key"))
     size = F.regexp_count(F.coalesce("doc.text", F.lit("")), F.lit(WORD)).cast("long")
