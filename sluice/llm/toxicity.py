@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ TOXIC_SCORE = 0.7
 STARTS = (4, 5, 6)  # letters of a word start; every word also counts whole, with its end
 # Evidence (likelihood ratio) a word start needs, so that chance does not make an entry
 LEAST_EVIDENCE = 18.0
-LARGEST_LEXICON = 20_000
 # About so many labelled rows, chosen by a hash of their ids, are learned from; their ids are
 # sent to the documents, so that no text is shuffled to find its label
 LABELLED_ROWS = 200_000
@@ -105,11 +105,8 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hash_of(word: str) -> int:
-    """A small number that is the same in every process."""
-    n = 7
-    for c in word[:12]:
-        n = (n * 31 + ord(c)) & 0x7FFFFFFF
-    return n
+    """A number for the whole word that is the same in every process."""
+    return xxhash.xxh3_64_intdigest(word) >> 1
 
 
 @dataclass(frozen=True)
@@ -197,14 +194,13 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     both = F.col("toxic") + F.col("clean")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    entries = found.where("toxic > 0").where((evidence >= LEAST_EVIDENCE) & (weight > 2)).select("start", weight.alias("weight")).orderBy(F.desc("weight"), "start").limit(LARGEST_LEXICON)
-    weights = {r["start"]: r["weight"] for r in entries.collect()}
+    entries = found.where("toxic > 0").where((evidence >= LEAST_EVIDENCE) & (weight > 2)).select("start", weight.alias("weight"))
+    weights = {r["start"]: r["weight"] for r in entries.collect()}  # each stands in several of the labelled texts, whose number is bounded
     # whole words at least as common in clean texts, though they share a start with toxic ones
     begins = F.explode(F.array(*[F.substring("start", 1, n + 1) for n in STARTS]))
     whole = found.where(F.col("start").endswith(" ") & (weight <= 0)).select("start", "clean", begins.alias("begins"))
-    whole = whole.join(F.broadcast(entries.select(F.col("start").alias("begins"))), "begins", "left_semi").select("start", "clean").distinct()
-    clean = whole.orderBy(F.desc("clean"), "start").limit(LARGEST_LEXICON).collect()
-    lexicon = Lexicon({r["start"]: 0.0 for r in clean} | weights, exceptions)
+    whole = whole.join(entries.select(F.col("start").alias("begins")), "begins", "left_semi").select("start").distinct()
+    lexicon = Lexicon({r["start"]: 0.0 for r in whole.collect()} | weights, exceptions)
 
     def density(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
@@ -220,7 +216,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``) and ``score`` from 0 to 1. Nothing but the whole
     text enters a score; null and empty texts get the lowest one."""
-    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most twice LARGEST_LEXICON entries
+    sent = docs.sparkSession.sparkContext.broadcast(lexicon)  # as large as the vocabulary of LABELLED_ROWS texts at most
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
