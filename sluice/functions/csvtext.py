@@ -1,10 +1,15 @@
 """CSV text as column expressions: splitting a text into records at line
 ends outside quotes, and a record into fields.
 
-Dialect: comma delimiter, double-quote quoting with doubled quotes inside,
-CRLF or LF between records, quoted fields may hold line ends. Patterns use
+Dialect: comma delimiter, CRLF or LF between records. A double quote opens quoting only as the first character
+of a field. Inside, commas and line ends are text and two quotes mean one; any other quote ends quoting, and
+what follows it still belongs to the field. Elsewhere quotes are ordinary characters, so
+a stray one harms its own field only. Patterns use
 possessive quantifiers so the JVM's regex engine never backtracks over long
 fields.
+
+A text may start anywhere in a file. The state there is written as the shortest text that leads to it: nothing at the start of
+a field, ``x`` within plain text, a quote within quotes, and two quotes after a quote that may end them.
 """
 
 from __future__ import annotations
@@ -12,69 +17,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A piece of text up to and including the next line end outside quotes: runs
-# of ordinary characters, quoted runs, or a quote left open at the end.
-RECORD_PIECE = r'(?:[^"\n]++|"[^"]*+"|"[^"]*+\z)*+(?:\n|\z)'
-# One field, preceded by its comma: a quoted field ending at a comma or the
-# end of the record, or anything up to the next comma.
-FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-
-
-def quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-
-
-def record_pieces(text: Column, inside_quotes: Column) -> Column:
-    """Split ``text`` after every line end outside quotes. When the text
-    starts inside a quoted field (``inside_quotes``) the first piece runs to
-    the quote that closes it. Empty pieces are dropped."""
-    opened = F.when(inside_quotes, F.concat(F.lit('"'), text)).otherwise(text)
-    pieces = F.filter(F.regexp_extract_all(opened, F.lit(RECORD_PIECE), 0), lambda p: F.length(p) > 0)
-    first = F.element_at(pieces, 1)
-    fixed_first = F.when(inside_quotes, F.substring(first, 2, 1 << 30)).otherwise(first)
-    return F.when(
-        F.size(pieces) > 0,
-        F.concat(F.array(fixed_first), F.slice(pieces, 2, 1 << 30)),
-    ).otherwise(pieces)
-
+STATES = ("", "x", '"', '""')
 
-def piece_count(text: Column) -> Column:
-    """Number of non-empty pieces :func:`record_pieces` gives for a text that
-    starts outside quotes, counted without building them."""
-    return F.regexp_count(text, F.lit(RECORD_PIECE)) - F.lit(1)
+QUOTED = r'"(?:[^"]++|"")*+'  # without the quote that ends it
+FIELD = rf'(?:{QUOTED}(?:"[^,\n]*+|\z)|[^",\n][^,\n]*+|)'
+# Up to and including the next line end outside quotes, or the end of the text
+RECORD_PIECE = rf"(?:{FIELD},)*+{FIELD}(?:\n|\z)"
+ENDED_RECORD = rf"\A(?:{FIELD},)*+{FIELD}\n\z"
+FIELDS_BEFORE = rf"\A(?:{FIELD},)*+"
 
 
-def first_piece(text: Column, inside_quotes: Column) -> Column:
-    """The first piece of ``text``: up to and including its first line end
-    outside quotes, or all of it. Reads only that far."""
-    opened = F.when(inside_quotes, F.concat(F.lit('"'), text)).otherwise(text)
-    first = F.regexp_extract(opened, "^" + RECORD_PIECE, 0)
-    return F.when(inside_quotes, F.substring(first, 2, 1 << 30)).otherwise(first)
+def record_pieces(text: Column, state: Column) -> Column:
+    """Split ``text``, which starts in ``state``, after every line end outside quotes. Empty pieces are dropped."""
+    pieces = F.regexp_extract_all(F.concat(state, text), F.lit(RECORD_PIECE), 0)
+    first = F.substring(F.element_at(pieces, 1), F.length(state) + 1, F.lit(1 << 30))
+    return F.filter(F.concat(F.array(first), F.slice(pieces, 2, 1 << 30)), lambda p: F.length(p) > 0)
 
 
-def last_piece(text: Column, ends_inside_quotes: Column) -> Column:
-    """The text after the last line end outside quotes, found by reading the
-    reversed text from its start (quoting reads the same both ways). Only
-    meaningful when the text holds such a line end."""
-    reversed_first = first_piece(F.reverse(text), ends_inside_quotes)
-    back = F.reverse(reversed_first)
-    return F.substring(back, 2, 1 << 30)
+def first_piece(text: Column, state: Column) -> Column:
+    """The first piece of ``text``. Reads only that far."""
+    return F.substring(F.regexp_extract(F.concat(state, text), r"\A" + RECORD_PIECE, 0), F.length(state) + 1, F.lit(1 << 30))
 
 
-def strip_line_end(record: Column) -> Column:
-    return F.regexp_replace(record, r"\r?\n\z", "")
+def passed_through(text: Column, state: Column) -> Column:
+    """What reading ``text`` from ``state`` on does: ``ends``, the records that end in it, ``ended``, whether its
+    last character ends one, and ``state``, the state behind it."""
+    pieces = F.filter(F.regexp_extract_all(F.concat(state, text), F.lit(RECORD_PIECE), 0), lambda p: F.length(p) > 0)
+    last = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit(""))
+    ended = last.rlike(ENDED_RECORD)
+    field = F.regexp_replace(last, FIELDS_BEFORE, "")
+    behind = F.when(ended | (field == ""), "").when(~field.startswith('"'), "x")
+    behind = behind.when(field.rlike(rf"\A{QUOTED}\z"), '"').when(field.rlike(rf'\A{QUOTED}"\z'), '""').otherwise("x")
+    return F.struct((F.size(pieces) - F.when(ended, 0).otherwise(F.least(F.size(pieces), F.lit(1)))).alias("ends"), ended.alias("ended"), behind.alias("state"))
 
 
 def split_fields(record: Column) -> Column:
-    """Fields of one record (without its line end) as strings; quotes removed
-    and doubled quotes undone; empty fields are ''. An empty line has no
-    fields."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
-    return F.when(F.length(record) == 0, F.array().cast("array<string>")).otherwise(unquoted)
+    """Fields of one record as strings, its line end left out; quoting is undone; empty fields are ''. An empty line has no
+    fields. The end of the text closes what is open."""
+    ended = record.endswith("\n") & record.rlike(ENDED_RECORD)
+    line = F.when(ended, F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), 1)
+    inside = rf'\A"((?:[^"]++|"")*+)"?([\s\S]*)\z'
+
+    def plain(field: Column) -> Column:
+        undone = F.concat(F.replace(F.regexp_extract(field, inside, 1), F.lit('""'), F.lit('"')), F.regexp_extract(field, inside, 2))
+        return F.when(field.startswith('"'), undone).otherwise(field)
+
+    return F.when(F.length(line) == 0, F.array().cast("array<string>")).otherwise(F.transform(raw, plain))

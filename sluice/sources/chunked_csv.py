@@ -7,12 +7,12 @@ multi-byte characters. Concatenating each export into one value would put a
 whole file in one task, so instead:
 
 1. Each chunk is read as ISO-8859-1 (one character per byte, so any cut is
-   harmless) and summarised on its own executor: length, quote count, line
-   ends, and line ends outside quotes if the chunk starts outside quotes.
-   The quote byte and the line-end byte never occur inside a UTF-8
+   harmless) and summarised on its own executor: for every state in which it may
+   start (see :mod:`sluice.functions.csvtext`), the state in which it ends and the records that end in it.
+   Quotes, commas and line ends never occur inside a UTF-8
    multi-byte character, so this is exact.
-2. A window over those small summaries (one row per chunk) gives each chunk
-   its starting quote parity and the number of records ended before it.
+2. The small summaries of a file are followed from chunk to chunk, which gives each
+   chunk its starting state and the number of records ended before it.
 3. Each chunk is split into pieces at line ends outside quotes. A piece
    that starts and ends on record boundaries is a whole record; only the
    first and last piece of a chunk can be part of a record that spans
@@ -25,18 +25,11 @@ Record numbers count from 0 (the header) in file order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import (
-    first_piece,
-    last_piece,
-    piece_count,
-    quote_count,
-    record_pieces,
-    split_fields,
-    strip_line_end,
-)
+from ..functions.csvtext import STATES, first_piece, passed_through, record_pieces, split_fields
 from ..operators.joins import broadcast_if_small
 from .tables import materialize
 
@@ -45,55 +38,34 @@ def _latin1(content):
     return F.decode(content, "ISO-8859-1")
 
 
-def record_ends(pieces: Column, ends_lf: Column, ends_outside_quotes: Column) -> Column:
-    """Record ends in a chunk split into ``pieces``: every piece but the last
-    stops at a line end outside quotes; the last one stops at the end of the
-    chunk and ends a record only if that is a line end outside quotes."""
-    last_ends = F.when(ends_lf & ends_outside_quotes, 1).otherwise(0)
-    return F.when(pieces > 0, pieces - 1 + last_ends).otherwise(0)
+SUMMARIES = "export_id string, seq int, bytes long, start string, records_before long, ends long, at_boundary boolean, ends_on_boundary boolean"
+
+
+def _followed(table: pa.Table) -> pa.Table:
+    """The summaries of one file, each with the state that the chunks before lead to."""
+    start, records, boundary, out = "", 0, True, []
+    for r in table.sort_by("seq").to_pylist():
+        passed = r["passed"][STATES.index(start)]
+        ended = bool(r["bytes"]) and passed["ended"]
+        out.append((r["export_id"], r["seq"], r["bytes"], start, records, passed["ends"] if r["bytes"] else 0, boundary, ended))
+        if r["bytes"]:
+            start, records, boundary = passed["state"], records + passed["ends"], ended
+    kinds = [table.schema.field("export_id").type, table.schema.field("seq").type, pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+    names = ["export_id", "seq", "bytes", "start", "records_before", "ends", "at_boundary", "ends_on_boundary"]
+    return pa.table({n: pa.array(c, k) for n, k, c in zip(names, kinds, zip(*out))})
 
 
 def chunk_summaries(chunks: DataFrame) -> DataFrame:
     """Per chunk: its place in the file's record structure.
 
-    Columns: export_id, seq, bytes, inside_quotes (the chunk starts inside a
-    quoted field), records_before (record ends before the chunk), ends
+    Columns: export_id, seq, bytes, start (the state in which the chunk
+    starts), records_before (record ends before the chunk), ends
     (record ends inside the chunk), at_boundary (a record starts exactly
     where the chunk starts), ends_on_boundary (the chunk's last byte ends a
     record)."""
     text = _latin1(F.col("content"))
-    quotes = quote_count(text)
-    local = chunks.select(
-        "export_id",
-        "seq",
-        F.length("content").alias("bytes"),
-        quotes.alias("quotes"),
-        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).alias("lfs"),
-        record_ends(piece_count(text), text.endswith("\n"), (quotes % 2) == 0).alias("ends_even"),
-        text.endswith("\n").alias("ends_lf"),
-    )
-    w = Window.partitionBy("export_id").orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    with_parity = local.withColumn(
-        "inside_quotes", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2) == 1
-    ).withColumn(
-        "ends", F.when(F.col("inside_quotes"), F.col("lfs") - F.col("ends_even")).otherwise(F.col("ends_even"))
-    ).withColumn(
-        "ends_on_boundary",
-        F.col("ends_lf") & (((F.coalesce(F.sum("quotes").over(before), F.lit(0)) + F.col("quotes")) % 2) == 0),
-    )
-    return with_parity.select(
-        "export_id",
-        "seq",
-        "bytes",
-        "inside_quotes",
-        F.coalesce(F.sum("ends").over(before), F.lit(0)).alias("records_before"),
-        "ends",
-        F.coalesce(
-            F.last(F.when(F.col("bytes") > 0, F.col("ends_on_boundary")), ignorenulls=True).over(before), F.lit(True)
-        ).alias("at_boundary"),
-        "ends_on_boundary",
-    )
+    local = chunks.select("export_id", "seq", F.length("content").cast("long").alias("bytes"), F.array(*[passed_through(text, F.lit(s)) for s in STATES]).alias("passed"))
+    return local.groupBy("export_id").applyInArrow(_followed, SUMMARIES)
 
 
 def file_totals(summaries: DataFrame) -> DataFrame:
@@ -115,8 +87,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
     The summaries are computed once and written (they are small). Whole
     records come from splitting each chunk where it lies; the pieces that
     continue across a chunk boundary (at most the first and the last of a
-    chunk) are cut out with anchored patterns that read one record each,
-    shuffled by record and joined in chunk order.
+    chunk) are shuffled by record and joined in chunk order.
 
     With ``headers_only`` just record 0 of each export is returned, and only the
     chunks that hold a part of it are split."""
@@ -124,7 +95,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
     if headers_only:
         summaries = summaries.where("records_before = 0")
     s = broadcast_if_small(
-        summaries.select("export_id", "seq", "inside_quotes", "records_before", "ends", "at_boundary", "ends_on_boundary")
+        summaries.select("export_id", "seq", "start", "records_before", "ends", "at_boundary", "ends_on_boundary")
     )
     c = chunks.join(s, ["export_id", "seq"])
     text = _latin1(F.col("content"))
@@ -135,7 +106,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
             "records_before",
             "at_boundary",
             "ends",
-            F.posexplode_outer(record_pieces(text, F.col("inside_quotes"))).alias("i", "piece"),
+            F.posexplode_outer(record_pieces(text, F.col("start"))).alias("i", "piece"),
         )
         .where(
             F.col("piece").isNotNull()
@@ -145,8 +116,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
         .select("export_id", (F.col("records_before") + F.col("i")).alias("record_no"), F.col("piece").alias("text"))
     )
 
-    ends_inside = ((quote_count(text) + F.col("inside_quotes").cast("int")) % 2) == 1
-    head = F.when(F.col("ends") == 0, text).otherwise(first_piece(text, F.col("inside_quotes")))
+    head = F.when(F.col("ends") == 0, text).otherwise(first_piece(text, F.col("start")))
     fragments = F.array(
         F.when(
             (F.length("content") > 0) & (~F.col("at_boundary") | (F.col("ends") == 0)),
@@ -157,7 +127,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
             F.struct(
                 (F.col("records_before") + F.col("ends")).alias("record_no"),
                 F.lit(1).alias("part"),
-                last_piece(text, ends_inside).alias("piece"),
+                F.element_at(record_pieces(text, F.col("start")), -1).alias("piece"),
             ),
         ),
     )
@@ -170,7 +140,7 @@ def records(chunks: DataFrame, headers_only: bool = False) -> DataFrame:
     utf8 = F.decode(F.encode(F.col("text"), "ISO-8859-1"), "UTF-8")
     found = whole.unionByName(partial)
     return (found.where("record_no = 0") if headers_only else found).select(
-        "export_id", F.col("record_no").cast("bigint").alias("record_no"), split_fields(strip_line_end(utf8)).alias("fields")
+        "export_id", F.col("record_no").cast("bigint").alias("record_no"), split_fields(utf8).alias("fields")
     )
 
 

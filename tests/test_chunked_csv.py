@@ -66,6 +66,18 @@ def test_any_split_gives_the_same_rows(spark, cuts):
     assert got(spark, files) == expected(files)
 
 
+# Made-up rows of a sloppy exporter: stray quotes in, before and behind fields, and one that stays open
+SLOPPY = 'h,i\na"b,c\n"d"e,"f""g"h"\n"",",\n\n"x" "y",z""\n ""q"",\n"ø,\n1""2"3,"4\n5"\n6,7\n,"open\n,'.encode()
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=len(SLOPPY)), max_size=30), st.text('",\nab', max_size=40))
+def test_stray_quotes_harm_their_own_field_only(spark, cuts, more):
+    points = [0, *sorted(cuts), len(SLOPPY)]
+    files = {"x": [SLOPPY[a:b] for a, b in zip(points, points[1:])], "y": [c.encode() for c in "h\n" + more], "z": [("h\n" + more).encode()]}
+    assert got(spark, files) == expected(files)
+
+
 def test_totals_count_records_without_parsing(spark):
     files = {"x": [SAMPLE[:17], SAMPLE[17:]], "y": [b"h\r\n"], "z": [b""]}
     totals = {r.export_id: (r.bytes, r.records) for r in file_totals(chunk_summaries(chunks_df(spark, files))).collect()}
