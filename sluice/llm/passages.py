@@ -42,7 +42,7 @@ NOTE_KINDS = {"block": pa.int64()} | dict.fromkeys(("marks", "common", "piece",
 BLOCKS = "block long, doc_ids array<long>, sizes array<long>, texts binary, bucket int, marks binary, many binary, times binary"
 BLOCK_KINDS = {"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "texts": pa.binary(), "bucket": pa.int32()}
 BLOCK_KINDS |= dict.fromkeys(("marks", "many", "times"), pa.binary())
-CODEC = pa.Codec("zstd", compression_level=6)
+LEVEL = 6  # of compression
 
 
 class Pieces(NamedTuple):
@@ -105,7 +105,7 @@ def _in_blocks(buckets: int):
     def rows_of(block: int, docs: list[tuple[int | None, bytes]]) -> pa.Table:
         docs.sort(key=lambda d: NO_ID if d[0] is None else d[0])
         texts, sizes = b"".join([d[1] for d in docs]), np.array([len(d[1]) for d in docs], np.int64)
-        rows = [(block, [d[0] for d in docs], sizes, CODEC.compress(texts, asbytes=True), None, None, None, None)]
+        rows = [(block, [d[0] for d in docs], sizes, pa.Codec("zstd", LEVEL).compress(texts, asbytes=True), None, None, None, None)]
         # 32 bits of each different anchor, and how often those that repeat stand in the block
         marks, times = np.unique(anchored_pieces(np.frombuffer(texts, np.uint8), sizes).mark, return_counts=True)
         bucket = _bucket(marks, buckets)
@@ -156,7 +156,7 @@ class Block:
     def __init__(self, row: pa.Table, notes: pa.Table, buckets: int) -> None:
         self.doc_ids, sizes = (row[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
         self.ids, self.sizes = self.doc_ids.fill_null(NO_ID).to_numpy(), sizes.to_numpy()
-        texts = CODEC.decompress(row["texts"][0].as_py(), int(self.sizes.sum()), asbytes=True)
+        texts = pa.Codec("zstd").decompress(row["texts"][0].as_py(), int(self.sizes.sum()), asbytes=True)
         self.text = np.frombuffer(texts, np.uint8)
         self.pieces = self._repeated(notes, buckets)
         seen: dict[bytes, int] = {}
