@@ -64,7 +64,8 @@ _PHONE = (
 # Country codes of one and two digits; all others have three
 _COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    # an address starts where its characters do, so that a very long word is read once
+    r"(?P<email>(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<secret>(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{8,}))"
     r"|(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
