@@ -17,7 +17,7 @@ from ..operators.marks import typed_literal
 from ..plans.property_api import quarantine, records
 from ..sources.tables import table_path
 from ..workspace import new_database, new_folder, qualified
-from .loads import StreamLoad, run_stream_load
+from .loads import StreamLoad, Transform, run_stream_load
 
 # Files each micro-batch takes from a source folder; bounds batch size.
 FILES_PER_BATCH = 8
@@ -53,18 +53,20 @@ def gl_postings_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(load.history)
 
 
+def conformed_orders(schema: T.StructType) -> Transform:
+    """Gives batches of orders the types of the server-database rules and keeps their names."""
+    plan = sqlserver_plan(describe_sqlserver(schema))
+    return lambda batch: cast(batch, plan, renamed=False)
+
+
 def work_orders_stream_load(spark: SparkSession, source_dir: str, start_mark: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """Stream orders modified after ``start_mark`` into history, conformed by
     the server-database type rules."""
     stream = read_stream(spark, source_dir, "work_orders")
-    plan = sqlserver_plan(describe_sqlserver(stream.schema))
+    conform = conformed_orders(stream.schema)
     bound = typed_literal(start_mark, T.TimestampNTZType())
-
-    def transform(batch: DataFrame) -> DataFrame:
-        return cast(batch.where(F.col("modified_at") > bound), plan, renamed=False)
-
     load = _load(spark, "work_orders", "work_orders_stream")
-    run_stream_load(stream, load, transform)
+    run_stream_load(stream, load, lambda batch: conform(batch.where(F.col("modified_at") > bound)))
     return spark.table(load.history)
 
 
