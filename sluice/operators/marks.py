@@ -123,11 +123,10 @@ def fanout_scan(
     """
     if on_empty == "error" and marks.limit(1).count() == 0:
         raise ValueError("no high-water marks: nothing defines what to extract")
-    # every row looks up its own slice's marks and those of the whole source
-    # by an equal key, so one scan and one join serve any number of marks
-    own = F.concat(F.lit("slice "), F.col("slice_key").cast("string"))
-    m = marks.select(F.coalesce(own, F.lit("whole")).alias("__on"), F.col("slice_key").alias("__slice"), F.col("mark_value").alias("__mark"))
-    keys = F.array_compact(F.array(F.concat(F.lit("slice "), df[key].cast("string")), F.lit("whole")))
-    rows = df.withColumn("__key", F.explode(keys))
-    joined = rows.join(m, (F.col("__key") == F.col("__on")) & (F.col(cursor) > F.col("__mark")), "inner")
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.col("__slice").alias("slice_key"), F.col("__mark").alias("mark_value"))
+    # a slice's marks are one list, so a row is looked up once and copied only for marks below its cursor
+    listed = F.collect_list(F.struct("slice_key", "mark_value")).alias("__marks")
+    own = broadcast_if_small(marks.where(F.col("slice_key").isNotNull()).groupBy(F.col("slice_key").cast("string").alias("__slice")).agg(listed))
+    whole = marks.where(F.col("slice_key").isNull()).agg(listed).scalar()
+    rows = df.join(own, df[key].cast("string") == own["__slice"], "left").withColumn("__marks", F.concat(F.coalesce("__marks", F.array()), whole))
+    passed = F.filter("__marks", lambda m: m["mark_value"] < F.col(f"`{cursor}`"))
+    return rows.select(*[df[f"`{c}`"] for c in df.columns], F.inline(passed))

@@ -73,6 +73,18 @@ def test_fanout_keeps_one_row_per_matching_mark(spark):
     assert got == [("A", "", ts(2)), ("A", "A", ts(1)), ("B", "", ts(2)), ("B", "", ts(6))]
 
 
+def test_fanout_looks_each_row_up_once(spark):
+    hours = [(k, u) for k in ("A", "B", None) for u in (ts(1), ts(5), ts(9), None)]
+    rows = spark.createDataFrame(hours * 2, "k string, u timestamp_ntz")
+    given = [("A", ts(1)), ("A", ts(1)), ("A", ts(7)), (None, ts(4)), ("A", None), (None, None), ("C", ts(1))]
+    marks = spark.createDataFrame(given, "slice_key string, mark_value timestamp_ntz")
+    out = fanout_scan(rows, marks, "k", "u")
+    want = [(k, u, s, m) for k, u in hours * 2 for s, m in given if s in (None, k) and u and m and u > m]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(want, key=repr)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and "Join LeftOuter" in plan
+
+
 def test_fanout_without_marks(spark):
     rows = spark.createDataFrame([("A", ts(5))], "k string, u timestamp_ntz")
     none = spark.createDataFrame([], "slice_key string, mark_value timestamp_ntz")
