@@ -69,7 +69,9 @@ def anchored_pieces(text: np.ndarray, sizes: np.ndarray) -> Pieces:
     """The pieces of documents of ``sizes`` bytes that stand one after another in ``text``. Documents shorter than
     a window have none."""
     ends = np.cumsum(sizes)
-    inside = np.repeat(ends, sizes) - np.arange(len(text)) >= LENGTH
+    inside = np.ones(len(text), bool)
+    for back in range(1, LENGTH):
+        inside[ends[sizes >= back] - back] = False
     low = np.uint64((1 << (SLICE + LENGTH).bit_length()) - 1)
     parts = []
     for at in range(0, len(text) - LENGTH + 1, SLICE):
@@ -78,10 +80,11 @@ def anchored_pieces(text: np.ndarray, sizes: np.ndarray) -> Pieces:
         while width < wanted:  # the smallest of ever more neighbours; of equals the first
             step = min(width, wanted - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        window = np.flatnonzero(inside[at : at + len(least)])
-        anchor = (least[window] & low).astype(np.int64)
-        first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(window, prepend=-2) != 1))
-        parts.append((window[first] + at, np.diff(first, append=len(window)), hashes[anchor[first]]))
+        own = inside[at : at + len(least)]
+        edge = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (own[1:] != own[:-1])))
+        windows, held = np.diff(edge, append=len(least)), own[edge]
+        first = edge[held]
+        parts.append((first + at, windows[held], hashes[(least[first] & low).astype(np.int64)]))
     if not parts:
         return Pieces(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     return Pieces(*map(np.concatenate, zip(*parts)))
