@@ -8,10 +8,14 @@ import sqlite3
 import pytest
 from pyspark.sql import types as T
 
+from sluice.plans.work_orders import WORK_ORDERS_STREAM_ROWS_SQL
 from sluice.sources.follow import Followed, follow_query
+from sluice.streaming.jobs import work_orders_stream_load
 from sluice.streaming.loads import StreamLoad, batch_writer, run_stream_load
 from sluice.workspace import new_database, new_folder, qualified
 
+from .conftest import assert_same_rows, data_dir, duck
+
 
 def write_part(spark, folder, rows):
     spark.createDataFrame(rows, "id int, v string").coalesce(1).write.mode("append").parquet(folder)
@@ -103,3 +107,10 @@ def test_a_mark_must_have_an_order_that_text_can_hold(spark):
     columns = T.StructType([T.StructField("v", T.BinaryType())])
     with pytest.raises(ValueError, match="cannot be a mark"):
         follow_query(spark, Followed(lambda: None, "SELECT v FROM t", "v", columns))
+
+
+def test_streamed_orders_match_sql(spark):
+    folder = data_dir("sf0.01")
+    history = work_orders_stream_load(spark, folder)
+    rows = history.drop(*[c for c in history.columns if c.startswith("_ingest__")])
+    assert_same_rows(rows, duck(folder), WORK_ORDERS_STREAM_ROWS_SQL)
