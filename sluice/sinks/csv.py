@@ -19,13 +19,17 @@ it holds a comma, a quote, CR or LF, and null written like ''.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import broadcast_if_small
 from ..sources.tables import materialize
 from .tables import file_manifest, list_files
 
@@ -37,8 +41,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# whether a write leaves a _SUCCESS file in the folder
-MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -98,18 +100,10 @@ def excel_header(columns: list[str]) -> str:
     return buf.getvalue()
 
 
-def write_excel_csv(
-    df: DataFrame,
-    path: str,
-    compression: str | None = None,
-    max_records_per_file: int | None = None,
-    mode: str = "errorifexists",
-    complete: bool = True,
-) -> None:
+def write_excel_csv(df: DataFrame, path: str, compression: str | None = None, max_records_per_file: int | None = None) -> None:
     """Write ``df`` as headed CSV in Python's default dialect, byte for byte
-    what ``csv.writer`` makes of the same text values, into ``path`` (a new
-    folder unless ``mode='append'``). Values take their SQL text form, as in
-    :func:`write_csv`.
+    what ``csv.writer`` makes of the same text values, into the new folder
+    ``path``. Values take their SQL text form, as in :func:`write_csv`.
 
     Each write task puts the header in front of the record that opens a
     file: its first record and, when files roll every
@@ -117,17 +111,19 @@ def write_excel_csv(
     count. So every file starts with the header, and the rows are never
     shuffled or numbered across partitions. An empty input gives one
     header-only file."""
-    text = as_text(df)
-    header = excel_header(df.columns)
-    per_file = int(max_records_per_file or 0)
-    if text.limit(1).count() == 0:
-        lines = df.sparkSession.createDataFrame([(header[:-2],)], "value string").coalesce(1)
+    _write_excel(as_text(df), path, compression, int(max_records_per_file or 0), df.isEmpty())
+
+
+def _write_excel(text: DataFrame, path: str, compression: str | None, per_file: int, empty: bool) -> None:
+    header = excel_header(text.columns)
+    if empty:
+        lines = text.sparkSession.createDataFrame([(header[:-2],)], "value string").coalesce(1)
     else:
         position = F.monotonically_increasing_id() % F.lit(_ROW_IN_PARTITION)
         opens_file = (position % F.lit(per_file)) == 0 if per_file > 0 else position == 0
         record = excel_record(text)
         lines = text.select(F.when(opens_file, F.concat(F.lit(header), record)).otherwise(record).alias("value"))
-    w = lines.write.mode(mode).option("lineSep", "\r\n").option("maxRecordsPerFile", per_file).option(MARK_COMPLETE, str(complete).lower())
+    w = lines.write.option("lineSep", "\r\n").option("maxRecordsPerFile", per_file)
     if compression:
         w = w.option("compression", compression)
     w.text(path)
@@ -150,48 +146,55 @@ def record_width(text: DataFrame) -> F.Column:
     return sum((_field_bytes(F.col(f"`{c}`")) for c in text.columns), F.lit(0))
 
 
-def _per_file(max_bytes: int, header: int, widest: int) -> int:
-    """Records per file so that the bytes before a file's last record stay
-    within ``max_bytes`` when no record is wider than ``widest``."""
-    if widest <= 0 or max_bytes <= header:
-        return 1
-    return max(1, (max_bytes - header) // widest + 1)
-
-
-def stage_files(
-    df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, wide_quantile: float = 0.99, dialect: str = "round_trip"
-) -> None:
+def _with_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the task and the bytes of its records up to and with each one."""
+    task, held = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        ends = held + np.cumsum(batch["width"].to_numpy())
+        held = int(ends[-1]) if len(ends) else held
+        tasks = pa.array(np.full(len(ends), task, np.int32))
+        yield pa.RecordBatch.from_arrays([*batch.columns, tasks, pa.array(ends, pa.int64())], ["record", "width", "task", "end"])
+
+
+def cut_by_bytes(text: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """``text`` (all columns text) with one partition per file, and the number of files.
+
+    Records stand in one line, in their order, and a file takes all that start within its
+    ``max_bytes`` of that line. So only a file's last record can pass the limit, and every
+    file but the last is full, however the input was partitioned. Only a record wider than a
+    whole file leaves those after it empty or short, as far as it reaches. The records are stored
+    once with running sums, one total per task is added up, and records move once."""
+    record = F.struct(*[F.col(f"`{c}`") for c in text.columns]).alias("record")
+    sized = text.select(record, record_width(text).cast("long").alias("width"))
+    stored = materialize(sized.mapInArrow(_with_ends, f"record {text.schema.simpleString()}, width long, task int, end long"), "csv_records")
+    totals = stored.groupBy("task").agg(F.max("end").alias("bytes"))
+    # one row per task that wrote records, so a single window holds them
+    before = F.sum("bytes").over(Window.orderBy("task")) - F.col("bytes")
+    offsets = materialize(totals.select("task", before.alias("before"), "bytes"), "csv_offsets")
+    total = offsets.agg(F.sum(F.col("bytes"))).first()[0] or 0
+    start = F.col("before") + F.col("end") - F.col("width")
+    files = -(-total // max_bytes)
+    placed = stored.join(broadcast_if_small(offsets.drop("bytes")), "task").select("record", start.alias("start"))
+    cut = placed.repartitionById(max(files, 1), F.floor(F.col("start") / F.lit(max_bytes)).cast("int")).sortWithinPartitions("start")
+    return cut.select("record.*"), files
+
+
+def stage_files(df: DataFrame, path: str, max_bytes: int = 4 * 1024**3, dialect: str = "round_trip") -> None:
     """Write gzip-compressed CSV staging files of bounded uncompressed size.
 
-    No file passes ``max_bytes`` except by its last record. Spark rolls files
-    by record count, so the count comes from the widest record; to keep a
-    few very wide records from shrinking every file, records wider than the
-    ``wide_quantile`` width are written in a second pass with their own
-    count. One aggregate pass measures the widths first.
+    No file passes ``max_bytes`` except by its last record, and all files but the
+    last are full, see :func:`cut_by_bytes`. Each file is written by one task.
 
     ``dialect`` is ``'round_trip'`` (:func:`write_csv`) or ``'excel'``
-    (:func:`write_excel_csv`, every file headed)."""
+    (:func:`write_excel_csv`); every file is headed. An empty input gives one header-only file."""
     if dialect not in ("round_trip", "excel"):
         raise ValueError(f"unknown CSV dialect {dialect!r}")
-
-    def write(part: DataFrame, per_file: int, mode: str, last: bool) -> None:
-        if dialect == "excel":
-            write_excel_csv(part, path, "gzip", per_file, mode, last)
-        else:
-            as_text(part).write.options(**WRITE_OPTIONS).option("compression", "gzip").option(
-                "maxRecordsPerFile", per_file
-            ).option(MARK_COMPLETE, str(last).lower()).mode(mode).csv(path)
-
-    text = as_text(df)
-    text = materialize(text.withColumn("__width", record_width(text)), "csv_records")
-    width = F.col("__width")
-    stats = text.agg(F.max(width).alias("widest"), F.percentile_approx(width, wide_quantile, 1000).alias("cut")).first()
     header = sum(len(c.encode("utf-8")) + 3 for c in df.columns)
-    widest, cut = int(stats["widest"] or 0), int(stats["cut"] or 0)
-    wide = text.where(width > cut).drop("__width")
-    if widest > cut:
-        write(wide, _per_file(max_bytes, header, widest), "errorifexists", last=False)
-    write(text.where(width <= cut).drop("__width"), _per_file(max_bytes, header, cut), "append" if widest > cut else "errorifexists", last=True)
+    text, files = cut_by_bytes(as_text(df), max(1, max_bytes - header))
+    if dialect == "excel":
+        _write_excel(text, path, "gzip", 0, files == 0)
+    else:
+        write_csv(text, path, "gzip")
 
 
 def csv_manifest(spark: SparkSession, path: str) -> DataFrame:

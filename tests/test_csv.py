@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from sluice.sinks import csv
@@ -86,6 +87,22 @@ def test_a_few_wide_records_do_not_shrink_every_file(spark, tmp_path):
     assert sorted(tuple(r) for r in csv.load_by_name(spark, path, df.schema).collect()) == sorted(rows)
 
 
+@pytest.mark.parametrize("dialect", ["round_trip", "excel"])
+@pytest.mark.parametrize("parts", [1, 7, 40])
+def test_staged_files_are_full_however_the_input_is_partitioned(spark, tmp_path, parts, dialect):
+    rows = [(i, "x" * (i * 37 % 90)) for i in range(3000)] + [(3000, "w" * 30_000), (3001, None), (3001, None)]
+    df = spark.createDataFrame(rows, "width int, record string").repartition(parts)
+    path, limit = str(tmp_path / "full"), 8192
+    csv.stage_files(df, path, limit, dialect)
+    bodies = [gzip.open(f, "rb").read().splitlines(keepends=True) for f in part_files(path)]
+    # the limit counts two quotes and a separator for each field, written or not
+    bound = [sum(len(line) + 5 for line in lines) for lines in bodies]
+    assert all(sum(map(len, lines[:-1])) <= limit for lines in bodies)
+    # the last file and the one after the very wide record may be short
+    assert sum(b < limit - 150 for b in bound) <= 2
+    assert sum(m.rows for m in csv.csv_manifest(spark, path).collect()) == len(rows)
+
+
 def python_csv(columns, rows) -> bytes:
     import csv as pycsv
     import io
