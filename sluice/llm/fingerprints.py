@@ -1,16 +1,20 @@
 """Document fingerprints as Merkle trees.
 
 A text is a tree of sections (parted by empty lines), paragraphs (lines) and
-phrases of four words. A node's digest covers its children's, so equal roots
-mean equal texts, and where roots differ the differing branches lead to the edit.
-The fingerprint is written as one string: the root's digest, then for every
-phrase eight digits of its digest, with ``,`` between paragraphs and ``;`` between sections."""
+phrases. A node's digest covers its children's, so equal roots mean equal texts, and where
+roots differ the differing branches lead to the edit. The words themselves decide where a
+phrase ends, so that words put in or taken out change only the phrases they touch.
+
+The fingerprint is the tree written as one string: the root's digest and ``:``, then the sections,
+parted by ``;``. A section is its digest and its paragraphs, parted by ``,``; a paragraph is its
+digest and those of its phrases. All digests below the root have a fixed number of digits."""
 
 from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +24,39 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
+# One word in so many ends a phrase; phrases without such a word end after the most words
 PHRASE_WORDS = 4
+MOST_PHRASE_WORDS = 16
 LEAF_DIGITS = 8
+BRANCH_DIGITS = 16
+
+
+def _phrases(words: list[bytes]) -> list[bytes]:
+    out, start = [], 0
+    ends = [i for i, code in enumerate(map(crc32, words), 1) if not code % PHRASE_WORDS]
+    for end in [*ends, len(words)]:
+        while end - start > MOST_PHRASE_WORDS:
+            out.append(b" ".join(words[start : start + MOST_PHRASE_WORDS]))
+            start += MOST_PHRASE_WORDS
+        if end > start:
+            out.append(b" ".join(words[start:end]))
+            start = end
+    return out
 
 
 def fingerprint(text: str) -> str:
-    """The fingerprint of a whole text; every character counts."""
+    """The fingerprint of a whole text; every character counts. An empty text
+    is one section with one paragraph of one empty phrase."""
     digest, sections, roots = xxhash.xxh3_128_digest, [], []
     for section in text.encode("utf-8", "surrogatepass").split(b"\n\n"):
         paragraphs, nodes = [], []
         for paragraph in section.split(b"\n"):
-            words = paragraph.split(b" ")
-            leaves = [digest(b" ".join(words[i : i + PHRASE_WORDS])) for i in range(0, len(words), PHRASE_WORDS)]
+            leaves = list(map(digest, _phrases(paragraph.split(b" "))))
             nodes.append(digest(b"".join(leaves)))
-            paragraphs.append("".join([x.hex()[:LEAF_DIGITS] for x in leaves]))
+            shown = b"".join([x[: LEAF_DIGITS // 2] for x in leaves])
+            paragraphs.append(nodes[-1].hex()[:BRANCH_DIGITS] + shown.hex())
         roots.append(digest(b"".join(nodes)))
-        sections.append(",".join(paragraphs))
+        sections.append(roots[-1].hex()[:BRANCH_DIGITS] + ",".join(paragraphs))
     return digest(b"".join(roots)).hex() + ":" + ";".join(sections)
 
 
@@ -43,36 +64,52 @@ def _sections(mark: str) -> list[str]:
     return mark.partition(":")[2].split(";")
 
 
-def _leaves(branches: Counter) -> Counter:
+def _paragraphs(section: str) -> list[str]:
+    return section[BRANCH_DIGITS:].split(",")
+
+
+def _leaves(paragraph: str) -> list[str]:
+    return [paragraph[i : i + LEAF_DIGITS] for i in range(BRANCH_DIGITS, len(paragraph), LEAF_DIGITS)]
+
+
+def _opened(nodes: Counter, children: Callable[[str], list[str]]) -> Counter:
     out: Counter = Counter()
-    for branch, n in branches.items():
-        for i in range(0, len(branch), LEAF_DIGITS):
-            out[branch[i : i + LEAF_DIGITS]] += n
+    for node, n in nodes.items():
+        for child in children(node):
+            out[child] += n
     return out
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of phrases that two fingerprints have in common, from 0 to 1. Equal
-    paragraphs are settled as a whole; only differing ones are opened."""
+    """Share of phrases that two fingerprints have in common, from 0 to 1. The trees are
+    compared from the root down: equal branches are settled whole, only differing ones are opened."""
     if a == b:
         return 1.0
-    sides = [Counter(p for s in _sections(x) for p in s.split(",")) for x in (a, b)]
-    total = sum(len(p) * n for side in sides for p, n in side.items()) // LEAF_DIGITS
-    common = sides[0] & sides[1]
-    same = sum(len(p) * n for p, n in common.items()) // LEAF_DIGITS
-    same += sum((_leaves(sides[0] - common) & _leaves(sides[1] - common)).values())
-    return 2 * same / total
+    left, right = Counter(_sections(a)), Counter(_sections(b))
+    same = 0  # phrases in equal branches, on both sides
+    for children in (_paragraphs, _leaves):
+        common = left & right
+        same += 2 * sum(n * _size(node, children) for node, n in common.items())
+        left, right = _opened(left - common, children), _opened(right - common, children)
+    alone = left.total() + right.total()
+    return (same + 2 * (left & right).total()) / (same + alone)
+
+
+def _size(branch: str, children: Callable[[str], list[str]]) -> int:
+    """Phrases in a section or paragraph."""
+    paragraphs = [branch] if children is _leaves else _paragraphs(branch)
+    return sum(len(p) - BRANCH_DIGITS for p in paragraphs) // LEAF_DIGITS
 
 
 def edited_branches(old: str, new: str) -> list[tuple[int, int]]:
     """Section and paragraph (from 0) of the new text's branches that the old
-    text lacks."""
+    text lacks. Branches are told apart by their digests."""
     if old == new:
         return []
-    sections = set(_sections(old))
-    paragraphs = {p for s in sections for p in s.split(",")}
-    changed = ((i, s) for i, s in enumerate(_sections(new)) if s not in sections)
-    return [(i, j) for i, s in changed for j, p in enumerate(s.split(",")) if p not in paragraphs]
+    sections = {s[:BRANCH_DIGITS] for s in _sections(old)}
+    paragraphs = {p[:BRANCH_DIGITS] for s in _sections(old) for p in _paragraphs(s)}
+    changed = ((i, s) for i, s in enumerate(_sections(new)) if s[:BRANCH_DIGITS] not in sections)
+    return [(i, j) for i, s in changed for j, p in enumerate(_paragraphs(s)) if p[:BRANCH_DIGITS] not in paragraphs]
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
@@ -126,7 +163,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last third comes
     from the next document by descending id, with the likeness of both
-    neighbours: a standing measurement of how well fingerprints tell edits from other texts."""
+    neighbours: a standing measurement of how well fingerprints tell edits from other texts.
+    A null text counts as an empty one; documents without an id follow all others."""
     docs = read_table(spark, source_dir, "documents")
     return with_next_document(docs.select("doc_id", "text")).mapInArrow(
         _compared,
