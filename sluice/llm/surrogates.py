@@ -69,6 +69,8 @@ ENTITY = re.compile(
     r"|(?P<secret>(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{8,}))"
     r"|(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
+    r"|(?P<isbn>\bISBN(?:-1[03])?:?\s?(?:97[89][ -]?)?\d(?:[ -]?\d){8}[ -]?[\dX]\b)"
+    r"|(?P<iban>\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     rf"|(?=[+(\d])(?P<phone>{_PHONE})"
     rf"|(?P<name>\b(?P<title>{_TITLE})\.?\s(?:(?:Dr|Prof)\. ?|(?:Doktor|Professor) )*(?P<full>(?:de[rn]? |la )?{_LINKS}{_WORD}{_MORE}))"
@@ -78,6 +80,35 @@ ENTITY = re.compile(
 MAY_HOLD = re.compile(rf"@|\d\W{{0,3}}\d|[=:]|AKIA|ASIA|\b(?:{_TITLE})\b")
 
 
+# What follows "password: " in ordinary writing
+PLAIN_WORD = re.compile(r"[^\W\d_](?:[^\W\d_A-Z]|['’-])++[.,;:!?)\"'”]*")
+
+
+def _account_rest(account: str) -> int:
+    """The remainder that an international account number leaves; 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _is_book(digits: str) -> bool:
+    """Whether 13 digits are a book number with the right check digit."""
+    return len(digits) == 13 and digits[:3] in ("978", "979") and sum(int(d) * (1 + i % 2 * 2) for i, d in enumerate(digits)) % 10 == 0
+
+
+def _entities(text: str) -> Iterator[re.Match]:
+    """Matches that are personal data or secrets. Book numbers are none, and neither is a
+    plain word after "password: ". What looks like an account number but has wrong check
+    digits is read again for other numbers."""
+    at = 0
+    while m := ENTITY.search(text, at):
+        at = m.end()
+        if m["iban"] and _account_rest(m["iban"].replace(" ", "")) != 1:
+            at = m.start() + 2
+        elif m["secret"] and text[m.start("value") - 1].isspace() and "=" not in text[m.start() : m.start("value")] and PLAIN_WORD.fullmatch(m["value"]):
+            at = m.start("value")
+        elif not m["isbn"] and not (m["card"] and _is_book(re.sub(r"\D", "", m["card"]))):
+            yield m
+
+
 def _national(phone: str) -> str:
     """The digits of a phone number without its country code and leading zeros, which are
     the same at home and from abroad."""
@@ -114,7 +145,7 @@ def _mentions(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
     have a part for each word. Written forms of one entity agree."""
     if not MAY_HOLD.search(text):
         return
-    found = list(ENTITY.finditer(text))
+    found = list(_entities(text))
     people = _people(found)
     known = {p["word"] for m in found if m["name"] for p in NAME_PART.finditer(m["full"]) if p["word"] and p["word"].title() not in NO_NAMES}
     again = None
@@ -133,13 +164,13 @@ def _mentions(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
         if m["name"]:
             yield from _name_parts(people, text, *m.span("full"))
             continue
-        kind = next(k for k in ("email", "secret", "cloud_key", "ip", "card", "phone") if m[k])
+        kind = next(k for k in ("email", "secret", "cloud_key", "ip", "iban", "card", "phone") if m[k])
         group = "value" if kind == "secret" else kind
         shown = m[group]
         if kind in ("card", "phone"):
             entity = _national(shown) if kind == "phone" else re.sub(r"\D", "", shown)
         else:
-            entity = shown.lower() if kind == "email" else shown
+            entity = shown.lower() if kind == "email" else shown.replace(" ", "") if kind == "iban" else shown
         yield kind, entity, *m.span(group), True
 
 
@@ -183,6 +214,9 @@ class Surrogates:
         if kind == "secret" and re.fullmatch(r"[0-9a-f]+", entity):  # hexadecimal stays so
             return "".join("0123456789abcdef"[next(numbers) % 16] for _ in entity)
         new = "".join(self._like(c, next(numbers)) for c in entity)
+        if kind == "iban":  # the country stays, and the check digits are right
+            new = entity[:2] + "00" + new[4:]
+            return f"{new[:2]}{98 - _account_rest(new):02}{new[4:]}"
         if kind == "card" and _luhn(entity) == 0:  # a valid number stays valid
             new = new[:-1] + "0"
             new = new[:-1] + str(-_luhn(new) % 10)
@@ -202,8 +236,8 @@ def _shown(kind: str, surrogate: str, mention: str) -> str:
         return "".join(s.upper() if c.isupper() else s for s, c in zip(surrogate, cases))
     if kind == "email":
         return surrogate.upper() if mention.isupper() else surrogate
-    if kind in ("card", "phone"):
-        places = [i for i, c in enumerate(mention) if c.isdigit()][-len(surrogate) :]
+    if kind in ("card", "phone", "iban"):
+        places = [i for i, c in enumerate(mention) if c.isalnum()][-len(surrogate) :]
         out = list(mention)
         for i, d in zip(places, surrogate):
             out[i] = d
@@ -238,14 +272,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``row`` (the columns of ``docs``), ``safe_text`` and ``n_replaced``.
 
     Surrogates are the same in every run with the same ``key`` and entities. Texts without an entity
-    stay as they are, null stays null. Rows that repeat an id are each replaced whole."""
+    stay as they are, null stays null. Redrawn surrogates find their rows by a hash of the text, so
+    ids play no part. Texts that share a hash only get surrogates they do not need."""
     surrogates = Surrogates(key)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, *e) for i, t in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for e in sorted({m[:2] for m in _mentions(t) if m[0] != "initial"})]
+            found = [(i, *e) for i, t in zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist()) for e in sorted({m[:2] for m in _mentions(t) if m[0] != "initial"})]
             columns = list(zip(*found)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch["doc_id"].type), *(pa.array(c, pa.string()) for c in columns[1:])], ["doc_id", "kind", "entity"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["text_hash", "kind", "entity"])
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,14 +297,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["row", "safe_text", "n_replaced"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
-    mentions = materialize(texts.mapInArrow(find, f"doc_id {id_type}, kind string, entity string"), "mentions")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    texts = docs.where("text IS NOT NULL").select(text_hash, "text")
+    mentions = materialize(texts.mapInArrow(find, "text_hash long, kind string, entity string"), "mentions")
     redrawn = redrawn_entities(materialize(mentions.select("kind", "entity").distinct(), "entities"), surrogates)
     # few or no entities are redrawn, so Spark joins this table without moving texts
-    by_doc = mentions.join(redrawn, ["kind", "entity"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "entity", "attempt")).alias("redrawn"))
-    by_doc = materialize(by_doc, "redrawn_by_document")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id").join(by_doc, "doc_id", "left")
+    by_text = mentions.join(redrawn, ["kind", "entity"]).groupBy("text_hash").agg(F.collect_set(F.struct("kind", "entity", "attempt")).alias("redrawn"))
+    by_text = materialize(by_text, "redrawn_by_text")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_hash).join(by_text, "text_hash", "left")
     rows = rows.select("row", F.col("row.text").alias("text"), "redrawn")
     return rows.mapInArrow(replace, f"row {docs.schema.simpleString()}, safe_text string, n_replaced long")
 
